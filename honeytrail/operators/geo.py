@@ -83,7 +83,7 @@ def pending_ips(sessions: DataFrame, ip_geo: DataFrame) -> DataFrame:
 def sessions_with_geo(sessions: DataFrame, ip_geo: DataFrame) -> DataFrame:
     """Sessions joined to their address's geolocation row; unresolved and NULL addresses drop out."""
     geo = ip_geo.select(F.col("ip").alias("src_ip"), *GEO_VALUE_COLUMNS)
-    return join_dimension(sessions, geo, "src_ip", "inner")
+    return join_dimension(sessions, geo, "src_ip", "inner").select(*sessions.columns, *GEO_VALUE_COLUMNS)
 
 
 def enrichment_report(sessions: DataFrame, responses: DataFrame) -> DataFrame:

@@ -294,9 +294,11 @@ SELECT first_day, collection_day, count(*) AS new_ips FROM ({FIRST_SEEN_SQL}) GR
 """
 
 SPIKE_DAYS_SQL = TABLES_CTE + f"""
-SELECT day, attempts, attempts / (SELECT median(attempts) FROM d) AS ratio_to_median FROM (
+, d AS (
   SELECT * FROM (SELECT {_DAY.format('"timestamp"')} AS day, count(*) AS attempts FROM logins GROUP BY 1) WHERE day IS NOT NULL
-) d ORDER BY attempts DESC, day ASC LIMIT 1
+)
+SELECT day, attempts, attempts / (SELECT median(attempts) FROM d) AS ratio_to_median FROM d
+ORDER BY attempts DESC, day ASC LIMIT 1
 """
 
 DENSEST_WINDOW_SQL = TABLES_CTE + f"""
