@@ -313,9 +313,6 @@ def stream_skipped_lines(
 # First sight of an address
 
 
-ADDRESS_STATE_SCHEMA = "ip string, first_start timestamp, sessions bigint"
-
-
 def stream_new_ip_alerts(
     spark: SparkSession,
     source: str,
@@ -325,48 +322,44 @@ def stream_new_ip_alerts(
     interval: str = DEFAULT_INTERVAL,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Per-address state (earliest start, sessions) with an alert on first sight.
+    """Session state as in :func:`stream_sessions`, plus an alert on an address's first sight.
 
-    Each micro-batch appends the state changes to ``out``/state and, for
-    addresses not alerted before, one alert row to ``out``/alerts.  Alerts are
-    checked against the stored alerts first, so a replayed batch alerts no one
-    twice.
+    Each micro-batch appends the changed sessions to ``out``/state and, for
+    source addresses of those sessions that were never alerted, one alert row
+    to ``out``/alerts.  Alerts are checked against the stored alerts first, so
+    a replayed micro-batch alerts no one twice.
     """
-    connects = parse_events(log_line_stream(spark, source, max_files_per_trigger), [ev.CONNECT]).filter(
-        F.col("src_ip").isNotNull()
-    )
-    per_ip = connects.groupBy(F.col("src_ip").alias("ip")).agg(
-        F.min(parse_event_time(F.col("timestamp"))).alias("first_start"),
-        F.approx_count_distinct("session").alias("sessions"),
-    )
+    state = session_state(log_line_stream(spark, source, max_files_per_trigger))
     state_path, alerts_path = os.path.join(out, "state"), os.path.join(out, "alerts")
     write_state = _changelog_writer(state_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_state(batch, batch_id)
+        opened = sessions_from_state(batch).filter(F.col("src_ip").isNotNull())
+        seen = opened.groupBy(F.col("src_ip").alias("ip")).agg(
+            F.min("start_time").alias("first_start"), F.count(F.lit(1)).alias("sessions_at_alert")
+        )
         try:
-            alerted = spark.read.schema("ip string").parquet(alerts_path)
-            fresh = batch.join(alerted, "ip", "left_anti")
+            fresh = seen.join(spark.read.schema("ip string").parquet(alerts_path), "ip", "left_anti")
         except AnalysisException:
-            fresh = batch
-        fresh.select(
-            "ip", "first_start", F.col("sessions").alias("sessions_at_alert"), F.lit(batch_id).cast("bigint").alias("batch_id")
-        ).write.mode("append").parquet(alerts_path)
+            fresh = seen
+        fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(alerts_path)
         batch.unpersist()
 
-    writer = per_ip.writeStream.outputMode("update").foreachBatch(write)
+    writer = state.writeStream.outputMode("update").foreachBatch(write)
     return _run(writer, checkpoint, available_now, interval)
 
 
 def read_new_ip_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """One alert per address, with its earliest start over everything seen so far."""
+    """One alert per current source address, with its earliest start over everything seen so far."""
     alerts = spark.read.schema("ip string, first_start timestamp, sessions_at_alert bigint, batch_id bigint").parquet(
         os.path.join(out, "alerts")
     )
     first = alerts.groupBy("ip").agg(F.min_by("sessions_at_alert", "batch_id").alias("sessions_at_alert"))
-    state = latest(spark, os.path.join(out, "state"), ["ip"], ADDRESS_STATE_SCHEMA).select("ip", "first_start")
-    return first.join(state, "ip", "left").select("ip", "first_start", "sessions_at_alert")
+    sessions = read_sessions(spark, os.path.join(out, "state")).filter(F.col("src_ip").isNotNull())
+    starts = sessions.groupBy(F.col("src_ip").alias("ip")).agg(F.min("start_time").alias("first_start"))
+    return first.join(starts, "ip", "inner").select("ip", "first_start", "sessions_at_alert")
 
 
 __all__ = [
