@@ -44,6 +44,24 @@ def trimmed(line: Column) -> Column:
     return F.trim(line, F.lit(LINE_PADDING))
 
 
+def strict_event_array(line: Column) -> Column:
+    """The line's event as a one-element array, or NULL if the line is not one strict JSON object.
+
+    Expanding this array with ``inline`` (or ``inline_outer``) decodes each
+    line once: a generator is a barrier the optimizer does not push filters
+    through, so later filters on event fields cannot copy the decode into
+    each of their conjuncts.
+    """
+    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(EVENT_SCHEMA), STRICT_JSON_OPTIONS)
+    as_member = F.from_json(
+        F.concat(F.lit('{"v":'), line, F.lit("}")),
+        T.StructType([T.StructField("v", T.StructType([]))]),
+        STRICT_JSON_OPTIONS,
+    )
+    closes_cleanly = F.when(F.instr(line, "]") == 0, F.lit(True)).otherwise(as_member["v"].isNotNull())
+    return F.when(closes_cleanly & (F.size(as_array) == 1) & F.element_at(as_array, 1).isNotNull(), as_array)
+
+
 def strict_event_struct(line: Column) -> Column:
     """The event's eight fields as a struct, or NULL if the line is not one strict JSON object."""
     as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(EVENT_SCHEMA), STRICT_JSON_OPTIONS)

@@ -7,21 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from honeytrail.functions.jsonl import EVENT_FIELDS, skip_reason, strict_event_struct
+from honeytrail.functions.jsonl import EVENT_FIELDS, skip_reason, strict_event_array, strict_event_struct
 
 PARSED_COLUMNS = ["file_name", "line_no", "is_valid", *EVENT_FIELDS]
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``is_valid`` and the eight event fields as text (NULL for invalid lines)."""
-    event = strict_event_struct(F.col("line"))
-    parsed = lines.select("file_name", "line_no", event.alias("_event"))
-    return parsed.select(
-        "file_name",
-        "line_no",
-        F.col("_event").isNotNull().alias("is_valid"),
-        *[F.col("_event")[name].alias(name) for name in EVENT_FIELDS],
-    )
+    decoded = lines.select("file_name", "line_no", strict_event_array(F.col("line")).alias("_event"))
+    expanded = decoded.select("file_name", "line_no", F.col("_event").isNotNull().alias("is_valid"), F.inline_outer("_event"))
+    return expanded.select(*PARSED_COLUMNS)
 
 
 def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None) -> DataFrame:
@@ -30,7 +25,7 @@ def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None) -> Dat
     When ``eventids`` is given, lines that cannot hold one of them are dropped
     before JSON decoding: a line without a backslash stores strings literally,
     so it must contain the event type's text to carry it.  Lines with escapes
-    are always decoded.
+    are always decoded.  Each kept line is decoded once.
     """
     source = lines
     wanted = None if eventids is None else sorted(set(eventids))
@@ -39,7 +34,10 @@ def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None) -> Dat
         for eventid in wanted:
             maybe = maybe | (F.instr(F.col("line"), eventid) > 0)
         source = lines.filter(maybe)
-    events = parse_log_lines(source).filter(F.col("is_valid"))
+    decoded = source.select("file_name", "line_no", strict_event_array(F.col("line")).alias("_event"))
+    events = decoded.select("file_name", "line_no", F.lit(True).alias("is_valid"), F.inline("_event")).select(
+        *PARSED_COLUMNS
+    )
     if wanted:
         events = events.filter(F.col("eventid").isin(*wanted))
     return events
