@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from honeytrail.functions.time import utc_date, utc_day, utc_hour
-from honeytrail.operators.joins import join_dimension
+from honeytrail.operators.joins import attach_scalars, join_dimension
 from honeytrail.operators.reports import attempts_over_time, top_k
 
 
@@ -89,9 +89,9 @@ def first_seen(sessions: DataFrame) -> DataFrame:
         .agg(F.min("start_time").alias("first_ts"))
         .select("ip", utc_date(F.col("first_ts")).alias("first_day"))
     )
-    # One row: the collection's first day, a proven-size broadcast.
+    # One row: the collection's first day.
     origin = firsts.agg(F.min("first_day").alias("origin"))
-    return firsts.crossJoin(origin).select(
+    return attach_scalars(firsts, origin).select(
         "ip", "first_day", (F.datediff("first_day", "origin") + 1).alias("collection_day")
     )
 
@@ -106,7 +106,7 @@ def spike_days(logins: DataFrame, n: int = 1) -> DataFrame:
     days = attempts_over_time(logins).filter(F.col("day").isNotNull())
     median = days.agg(F.median("attempts").alias("median"))
     ranked = top_k(days, ["day"], n, count_col="attempts")
-    return ranked.crossJoin(median).select("day", "attempts", (F.col("attempts") / F.col("median")).alias("ratio_to_median"))
+    return attach_scalars(ranked, median).select("day", "attempts", (F.col("attempts") / F.col("median")).alias("ratio_to_median"))
 
 
 def spike_sources(sessions: DataFrame, ip_geo: DataFrame, days: DataFrame, n: int = 2) -> DataFrame:
@@ -166,7 +166,7 @@ def collection_overview(sessions: DataFrame, ip_geo: DataFrame) -> DataFrame:
     )
     ips = sessions.select(F.col("src_ip").alias("ip")).filter(F.col("ip").isNotNull()).distinct()
     countries = ip_geo.join(ips, "ip", "left_semi").agg(F.count_distinct("country").alias("countries"))
-    return span.crossJoin(countries).select(
+    return attach_scalars(span, countries).select(
         "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"), "countries"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from honeytrail.functions.text import credential_pair
 from honeytrail.functions.time import utc_day, utc_hour
 from honeytrail.operators.geo import GEO_VALUE_COLUMNS
-from honeytrail.operators.joins import join_dimension
+from honeytrail.operators.joins import attach_scalars, join_dimension
 
 
 def top_k(counts: DataFrame, keys: list[str], n: int, count_col: str = "count") -> DataFrame:
@@ -60,7 +60,7 @@ def summary(sessions: DataFrame, logins: DataFrame) -> DataFrame:
         F.count_if(F.col("success") == 1).alias("total_success"),
         F.count_distinct(credential_pair(F.col("username"), F.col("password"))).alias("unique_credential_pairs"),
     )
-    return s.crossJoin(lg).select(
+    return attach_scalars(s, lg).select(
         "total_sessions", "total_attempts", "total_success", "unique_ips", "unique_credential_pairs"
     )
 
