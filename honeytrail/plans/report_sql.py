@@ -345,3 +345,11 @@ SELECT r.day, r.src_ip AS ip, g.org, r.sessions, r.share,
   sum(r.share) OVER (PARTITION BY r.day ORDER BY r.rk) AS cumulative_share
 FROM ranked r LEFT JOIN ip_geo g ON g.ip = r.src_ip WHERE r.src_ip IS NOT NULL AND r.rk <= 2
 """
+
+# Stored-table loads end with the same tables as the reports over the whole log.
+INGEST_LOG_SQL = TABLE_COUNTS_SQL
+RESTART_INGEST_AFTER_STOP_SQL = TABLE_COUNTS_SQL
+INGEST_LOG_INCREMENTAL_SQL = BUILD_SESSIONS_SQL
+
+# The enrichment ends with each session address's earliest successful answer.
+ENRICH_GEO_SQL = TABLES_CTE + "SELECT * FROM ip_geo"
