@@ -1,14 +1,10 @@
-"""Connected components of addresses linked through shared items.
-
-Addresses are linked when they share an item (a reconnaissance script, a rare
-credential pair).  Rather than emitting every pair of addresses that share an
-item, which is quadratic in the item's popularity, the graph is kept
-bipartite: address -- item.  Each round of min-label propagation is two
-grouped aggregates and two equi-joins; labels shrink monotonically and the
-loop stops when no address label changes, after at most the component
-diameter rounds.  Lineage is cut every few rounds with ``checkpoint()`` into
-the session's checkpoint directory, so a lost executor recomputes a few
-rounds, not the whole history.
+"""Connected components, and addresses grouped by the scripts or credentials they share.
+
+Components come from alternating star contractions.  The large star links every node's greater
+neighbours to the least node it sees; the small star does the same for its lesser neighbours.
+Paths shorten by about half each round, so the number of rounds grows with the logarithm of the
+longest path, and the loop ends only when a round changes no link.  Each round's links are cut
+from their lineage with ``checkpoint()`` in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -17,39 +13,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from honeytrail.operators.techniques import recon_scripts
+from honeytrail.sources.scratch import shared_folder
+
 
-CHECKPOINT_EVERY = 4
+def _to_least(links: DataFrame) -> DataFrame:
+    """Each link ``a, b`` with the least node that ``a`` is linked to, itself included."""
+    least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return links.join(least, "a")
 
 
-def _checkpointable(df: DataFrame) -> bool:
-    sc = df.sparkSession.sparkContext
-    return sc.getCheckpointDir() is not None
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large and one small star over links ``a > b``; the result again has ``a > b``."""
+    both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    large = _to_least(both_ways).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    small = _to_least(large)
+    return (
+        small.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
+                                       F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("link"))
+        .select("link.*").filter("a > b").distinct()
+    )
 
 
-def bipartite_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (lowest node id) of every node in an ``node, item`` link table.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the links ``a, b``; the component is its least node.
 
-    Nodes are connected when they share an item, transitively.  Returns
-    ``node, component``.
+    Links may repeat, point either way or lead from a node to itself; those with a NULL end are
+    ignored.
     """
-    links = links.select("node", "item").distinct()
-    labels = links.groupBy("node").agg(F.min("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        item_labels = links.join(labels, "node").groupBy("item").agg(F.min("label").alias("item_label"))
-        proposed = links.join(item_labels, "item").groupBy("node").agg(F.min("item_label").alias("proposed"))
-        updated = labels.join(proposed, "node").select(
-            "node", F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("moved")
-        )
-        if round_no % CHECKPOINT_EVERY == 0 and _checkpointable(updated):
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        moved = updated.filter("moved").limit(1).count()
-        labels.unpersist()
-        labels = updated.select("node", "label")
-        if moved == 0:
+    shared_folder(edges.sparkSession)
+    edges = edges.filter("a IS NOT NULL AND b IS NOT NULL")
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = links.filter("a > b")
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = state
+        links = _star_round(links).checkpoint()
+    least = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(least, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def bipartite_components(links: DataFrame) -> DataFrame:
+    """Component label (lowest node) of every node in a ``node, item`` link table.
+
+    Nodes are connected when they share an item, transitively.  Each item links its nodes to the
+    lowest of them, so the number of links stays that of the input.
+    """
+    lowest = links.groupBy("item").agg(F.min("node").alias("b"))
+    return connected_components(links.join(lowest, "item").select(F.col("node").alias("a"), "b"))
 
 
 def _address_scripts(sessions: DataFrame, commands: DataFrame, rules: DataFrame) -> DataFrame:
@@ -63,8 +77,7 @@ def _address_scripts(sessions: DataFrame, commands: DataFrame, rules: DataFrame)
 
 def campaign_components(sessions: DataFrame, commands: DataFrame, rules: DataFrame) -> DataFrame:
     """Addresses grouped by identical multi-stage scripts they ran, closed transitively."""
-    links = _address_scripts(sessions, commands, rules).cache()
-    return _summarise(links, "scripts")
+    return _summarise(_address_scripts(sessions, commands, rules), "scripts")
 
 
 def credential_overlap_components(sessions: DataFrame, logins: DataFrame, max_ips: int = 5) -> DataFrame:
@@ -83,11 +96,12 @@ def credential_overlap_components(sessions: DataFrame, logins: DataFrame, max_ip
         .distinct()
     )
     rare = tried.groupBy("item").agg(F.count(F.lit(1)).alias("ips")).filter(F.col("ips").between(2, max_ips))
-    links = tried.join(rare.select("item"), "item", "left_semi").cache()
-    return _summarise(links, "shared_pairs")
+    return _summarise(tried.join(rare.select("item"), "item", "left_semi"), "shared_pairs")
 
 
 def _summarise(links: DataFrame, items_name: str) -> DataFrame:
+    shared_folder(links.sparkSession)
+    links = links.checkpoint()
     components = bipartite_components(links)
     per_component = (
         links.join(components, "node")

@@ -90,23 +90,6 @@ class StopLoad(Exception):
     """Raised by a progress callback to stop a load between two writes."""
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the session's checkpoint directory for this run's stored tables.
-
-    The checkpoint directory is the shared folder the cluster names for
-    lineage cuts.  Only a local session without one gets a private directory.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder before running stored-table jobs")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="honeytrail-")
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def _with_open_key(opens: DataFrame) -> DataFrame:
     anonymous = F.col("session_id").isNull()
     return opens.withColumn("_anon_ip", F.when(anonymous, F.col("src_ip"))).withColumn(
