@@ -21,12 +21,13 @@ from honeytrail.sources.scratch import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language the network can name; those without any letter go."""
-    named = identify_language(docs, train_language_model(docs))
-    return named.filter(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    named = identify_language(docs.select("text", rest), train_language_model(docs))
+    return named.filter(F.col("lang_pred") != UNKNOWN).select("text", "rest.*").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
+    """Of each group of near-duplicates, the document with the smallest id; rows without an id stay."""
     found = stored(near_duplicates(docs, shingle=4, distance=4), "groups")
     first = F.col("doc_id") == F.col("component_id")
     kept = docs.join(stored(found.filter(~first).select("doc_id").distinct(), "copies"), "doc_id", "left_anti")
@@ -43,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, one row for each copy."""
     plan = plan_mix(stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes"))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy")
-    return mix(docs, plan).filter("copies > 0").select(*docs.columns, copies).drop("_copy")
+    mixed = mix(docs.select("doc_id", "source", F.struct("*").alias("row")), plan).filter("copies > 0")
+    return mixed.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,14 +35,15 @@ def source_targets(sources: DataFrame, most_copies: float = 3.0, weights: tuple[
     weighed = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn + 1).cast("double"))
     full = F.col("source_size") * F.lit(most_copies)
     filled = weighed.withColumn("full", full).withColumn("fills_at", full / F.col("weight"))
-    onward = Window.orderBy("fills_at", F.asc_nulls_last("source")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    before = Window.orderBy("fills_at", F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.orderBy("fills_at", F.asc_nulls_last("source"))
+    onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("full").over(before), F.lit(0.0))) / F.sum("weight").over(onward)
-    reached = filled.withColumn("level", level)
-    last = F.min_by(F.col("level"), F.when(F.col("level") <= F.col("fills_at"), F.col("fills_at"))).over(everything)
+    reached = filled.withColumn("level", level).withColumn("turn", F.row_number().over(order))
+    last = F.min_by(F.col("level"), F.when(F.col("level") <= F.col("fills_at"), F.col("turn"))).over(everything)
     return reached.withColumn("target", F.least("full", F.coalesce(last * F.col("weight"), F.col("full")))).drop(
-        "weight", "full", "fills_at", "level")
+        "weight", "full", "fills_at", "level", "turn")
 
 
 def _rank(chance: Column) -> Column:

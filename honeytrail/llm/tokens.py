@@ -47,11 +47,14 @@ class Encoder:
 
     The tokenizer splits a text before it merges anything, and always before a space that stands
     alone between two words.  So the ids of a text are those of its pieces, one after the other.
+    A text that spells out one of the tokenizer's added tokens is split there first, so it is
+    encoded whole.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -70,6 +73,9 @@ class Encoder:
         firsts = self._ids([s[0] for s in split])
         found = []
         for text, first, (start, *rest) in zip(texts, firsts, split, strict=True):
+            if self._adds(text):
+                found += self._ids([text])
+                continue
             try:
                 found.append(first + b"".join([words[w] for w in rest]) if not EDGE.match(start) else self._careful(text))
             except TypeError:  # a word with white space at its edge, which has no ids of its own
@@ -79,6 +85,9 @@ class Encoder:
     def _careful(self, text: str) -> bytes:
         return b"".join(self._ids(PIECE.findall(text)))
 
+    def _adds(self, text: str) -> bool:
+        return any(token in text for token in self.added)
+
 
 _encoders: dict[int, Encoder] = {}
 
