@@ -3,8 +3,10 @@
 A window is a fixed number of consecutive words.  Its minimiser is the least hash among the short
 word runs inside it, so equal windows have equal minimisers wherever they stand.  Consecutive
 windows with one minimiser travel together as one packed string to the bucket of that minimiser;
-there all windows are sorted, and those with an equal neighbour are repeated.  A task sends a string
-that it meets many times only once, with the places where it stands.
+there all windows are sorted, and those with an equal neighbour are repeated.  A string that a task
+meets more than once needs no verdict: the task sends it once, for others to compare with, and keeps
+its places out of the bucket.  So a passage that a third of all documents share adds to its bucket one
+string for each few megabytes of text.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 6 << 20
 # Words of the runs that minimisers are chosen from.
 RUN = 8
+# Stands for the place, a text and a word, of a string that a task met more than once.
+MANY = (0, -1)
 # Bytes hashed at once.
 HASHED = 1 << 20
 
@@ -154,17 +158,23 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
             sent: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
             for key, string, text, word in _packed(texts, window):
                 sent.setdefault(key % buckets, {}).setdefault(string, []).append((text, word))
-            rows = []
+            rows, known = [], []
             for bucket, strings in sent.items():
-                copies = np.array([len(at) for at in strings.values()])
-                text, word = np.array([at for places in strings.values() for at in places], "i8").T
-                places = np.stack([np.repeat(np.arange(len(copies)), copies), *ids[:, text], word]).astype("i8")
+                text, word = np.array([MANY if len(at) > 1 else at[0] for at in strings.values()], "i8").T
+                places = np.stack([np.arange(len(strings)), *ids[:, text], word]).astype("i8")
                 rows.append((bucket, squeeze(b"\n".join(strings)), squeeze(places.tobytes())))
+                known += [(text, word, word + s.count(b" ") + 1) for s, at in strings.items() if len(at) > 1 for text, word in at]
+            if known:
+                text, begin, end = np.array(known, "i8").T
+                rows.append((buckets + int(ids[1, text[0]]) % buckets, b"", squeeze(np.stack([*ids[:, text], begin, end]).astype("i8").tobytes())))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["bucket", "strings", "places"])
 
     def count(table: pa.Table) -> pa.Table:
         loose = zstandard.ZstdDecompressor().decompress
+        if table.column("bucket")[0].as_py() >= buckets:  # places that the senders judged
+            found = np.concatenate([np.frombuffer(loose(at), "i8").reshape(4, -1) for at in table.column("places").to_pylist()], axis=1)
+            return pa.table(dict(zip(("doc", "hash", "a", "b"), found, strict=True)))
         numbers: dict[bytes, int] = {}
         places = []
         for strings, at in zip(table.column("strings").to_pylist(), table.column("places").to_pylist(), strict=True):
@@ -173,9 +183,10 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
             at[0] = own[at[0]]
             places.append(at)
         at = np.concatenate(places, axis=1)
+        string, begin, end = _repeated(list(numbers), np.bincount(at[0], np.where(at[3] < 0, 2, 1)), window)
+        at = at[:, at[3] >= 0]
         at = at[:, np.argsort(at[0], kind="stable")]
         copies = np.bincount(at[0], minlength=len(numbers))
-        string, begin, end = _repeated(list(numbers), copies, window)
         # Every range of a string holds at each place of the string.
         times = copies[string]
         row = np.repeat(np.arange(len(string)), times)
