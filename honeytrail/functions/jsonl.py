@@ -44,15 +44,16 @@ def trimmed(line: Column) -> Column:
     return F.trim(line, F.lit(LINE_PADDING))
 
 
-def strict_event_array(line: Column) -> Column:
+def strict_event_array(line: Column, more: tuple[str, ...] = ()) -> Column:
     """The line's event as a one-element array, or NULL if the line is not one strict JSON object.
 
     Expanding this array with ``inline`` (or ``inline_outer``) decodes each
     line once: a generator is a barrier the optimizer does not push filters
     through, so later filters on event fields cannot copy the decode into
-    each of their conjuncts.
+    each of their conjuncts.  ``more`` names fields to read besides the usual eight.
     """
-    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(EVENT_SCHEMA), STRICT_JSON_OPTIONS)
+    schema = T.StructType([*EVENT_SCHEMA.fields, *(T.StructField(name, T.StringType()) for name in more)])
+    as_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), STRICT_JSON_OPTIONS)
     as_member = F.from_json(
         F.concat(F.lit('{"v":'), line, F.lit("}")),
         T.StructType([T.StructField("v", T.StructType([]))]),

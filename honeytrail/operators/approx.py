@@ -10,9 +10,7 @@ frequent-command report uses a Misra-Gries summary per partition: at most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,30 +56,10 @@ def approx_duration_quantiles(sessions: DataFrame) -> DataFrame:
     return zipped.select(F.col("z.q").alias("q"), F.col("z.value").alias("value")).unionByName(empty)
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over a ``command`` column (NULL is a value)."""
+def approx_top_commands(commands: DataFrame, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` most frequent commands from a sketch that tracks ``tracked`` strings at most.
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch["command"].value_counts(dropna=False)
-            counts = pd.concat([counts, seen]).groupby(level=0, dropna=False).sum()
-            if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        keys = [None if pd.isna(k) else k for k in counts.index]
-        yield pd.DataFrame({"command": pd.Series(keys, dtype=object), "n": counts.to_numpy(dtype="int64")})
-
-    return summarize
-
-
-def approx_top_commands(commands: DataFrame, n: int = 10, counters: int = 2000) -> DataFrame:
-    """The ``n`` most frequent commands from merged Misra-Gries summaries.
-
-    Each partition keeps at most ``counters`` strings and undercounts any
-    string by at most its rows / (counters + 1); merged, every estimate is
-    within N / (counters + 1) of the true count, 0.05% of N by default.
+    An estimate is off by less than ``4 / tracked`` of all rows, 0.04% by default.
     """
-    summaries = commands.select("command").mapInPandas(_misra_gries(counters), "command string, n long")
-    merged = summaries.groupBy("command").agg(F.sum("n").cast("bigint").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("command").asc_nulls_first()).limit(n)
+    top = commands.agg(F.expr(f"approx_top_k(command, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("command"), F.col("count").alias("estimate"))

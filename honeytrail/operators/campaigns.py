@@ -52,30 +52,24 @@ def fleet_tiers(
     Noise: at most ``noise_max`` sessions.  Lead: busiest of the rest, lowest
     address on ties.  Main: among the rest, the band ``[b, b + tolerance]``
     holding most addresses (highest ``b`` on ties), if it holds ``min_ips``.
-    Secondary: everything else.  Windows run per org over per-address counts.
+    Secondary: everything else.  Only counts matter, so addresses with one count are merged first and
+    windows run over the distinct counts of an org, not over its addresses.
     """
-    per_ip = _org_rows(sessions, ip_geo).groupBy("org", F.col("src_ip").alias("ip")).agg(F.sum("n").alias("c"))
-    noise = per_ip.filter(F.col("c") <= noise_max).withColumn("tier", F.lit("noise"))
-    ranked = per_ip.filter(F.col("c") > noise_max).withColumn(
-        "rn", F.row_number().over(Window.partitionBy("org").orderBy(F.col("c").desc(), F.col("ip").asc()))
-    )
-    lead = ranked.filter(F.col("rn") == 1).drop("rn").withColumn("tier", F.lit("lead"))
-    rest = ranked.filter(F.col("rn") > 1).drop("rn")
-    band = rest.withColumn(
-        "band", F.count(F.lit(1)).over(Window.partitionBy("org").orderBy("c").rangeBetween(0, tolerance))
-    )
-    best = (
-        band.groupBy("org")
-        .agg(F.max(F.struct("band", "c")).alias("best"))
-        .select("org", F.col("best.band").alias("best_n"), F.col("best.c").alias("b"))
-    )
-    in_main = (F.col("best_n") >= min_ips) & F.col("c").between(F.col("b"), F.col("b") + tolerance)
-    others = rest.join(best, "org").select(
-        "org", "ip", "c", F.when(in_main, F.lit("main")).otherwise(F.lit("secondary")).alias("tier")
-    )
+    per_ip = _org_rows(sessions, ip_geo).groupBy("org", "src_ip").agg(F.sum("n").alias("c"))
+    counts = per_ip.groupBy("org", "c").agg(F.count(F.lit(1)).alias("n"))
+    noise = counts.filter(F.col("c") <= noise_max).withColumn("tier", F.lit("noise"))
+    busy = counts.filter(F.col("c") > noise_max).withColumn("top", F.max("c").over(Window.partitionBy("org")))
+    is_top = F.col("c") == F.col("top")
+    lead = busy.filter(is_top).select("org", "c", F.lit(1).cast("bigint").alias("n"), F.lit("lead").alias("tier"))
+    rest = busy.select("org", "c", F.when(is_top, F.col("n") - 1).otherwise(F.col("n")).alias("n")).filter("n > 0")
+    band = F.sum("n").over(Window.partitionBy("org").orderBy("c").rangeBetween(0, tolerance))
+    best = F.max(F.struct(F.col("band"), F.col("c"))).over(Window.partitionBy("org"))
+    in_main = (F.col("best.band") >= min_ips) & F.col("c").between(F.col("best.c"), F.col("best.c") + tolerance)
+    others = rest.withColumn("band", band).withColumn("best", best).select(
+        "org", "c", "n", F.when(in_main, F.lit("main")).otherwise(F.lit("secondary")).alias("tier"))
     tiers = noise.unionByName(lead).unionByName(others)
     return tiers.groupBy("org", "tier").agg(
-        F.count(F.lit(1)).alias("ips"),
+        F.sum("n").alias("ips"),
         F.min("c").cast("bigint").alias("min_sessions"),
         F.max("c").cast("bigint").alias("max_sessions"),
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from honeytrail.functions.text import decimal_number
 from honeytrail.functions.time import parse_event_time
 
 # The event types that feed a table, by route.
@@ -22,6 +23,11 @@ LOGIN_SUCCESS = "cowrie.login.success"
 LOGIN_FAILED = "cowrie.login.failed"
 COMMAND_INPUT = "cowrie.command.input"
 
+# Event types that other reports read.
+FILE_DOWNLOAD = "cowrie.session.file_download"
+CLIENT_KEX = "cowrie.client.kex"
+CLIENT_VERSION = "cowrie.client.version"
+
 ROUTES = {
     CONNECT: "open",
     CLOSED: "close",
@@ -63,7 +69,7 @@ def ingest_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _line_order(*payload: str) -> F.Column:
+def line_order(*payload: str) -> F.Column:
     return F.struct(F.col("file_name"), F.col("line_no"), *[F.col(c) for c in payload])
 
 
@@ -75,7 +81,7 @@ def session_opens(events: DataFrame) -> DataFrame:
     """
     connects = events.filter(F.col("eventid") == F.lit(CONNECT))
     keyed = connects.filter(F.col("session").isNotNull())
-    first = keyed.groupBy("session").agg(F.min(_line_order("src_ip", "timestamp")).alias("first"))
+    first = keyed.groupBy("session").agg(F.min(line_order("src_ip", "timestamp")).alias("first"))
     with_id = first.select(
         F.col("session").alias("session_id"),
         F.col("first.src_ip").alias("src_ip"),
@@ -102,34 +108,52 @@ def last_closes(events: DataFrame) -> DataFrame:
     """
     closes = events.filter((F.col("eventid") == F.lit(CLOSED)) & F.col("session").isNotNull())
     last = closes.groupBy("session").agg(
-        F.max(_line_order("timestamp", "duration")).alias("last"),
+        F.max(line_order("timestamp", "duration")).alias("last"),
         F.count(F.lit(1)).alias("closes"),
     )
     return last.select(
         F.col("session").alias("session_id"),
         parse_event_time(F.col("last.timestamp")).alias("end_time"),
-        F.col("last.duration").try_cast("double").alias("duration_ms"),
+        decimal_number(F.col("last.duration")).alias("duration_ms"),
         "closes",
     )
 
 
-def build_sessions(events: DataFrame) -> DataFrame:
-    """Sessions table: every open with the end time and duration of its last close.
+def session_state(events: DataFrame) -> DataFrame:
+    """Per session, its first connect and last close in line order, from one aggregate.
 
-    Opens and closes are both grouped by session id, so the left join reuses
-    that partitioning and adds no shuffle.  Anonymous opens never close.
+    Connects without a session id are their own group, keyed by address and timestamp text; closes
+    without a session id are ignored.
     """
-    opens = session_opens(events)
-    closes = last_closes(events).drop("closes")
-    keyed = opens.filter(F.col("session_id").isNotNull()).join(closes, "session_id", "left")
-    anonymous = opens.filter(F.col("session_id").isNull()).select(
+    anonymous = F.col("session").isNull()
+    opened = F.col("eventid") == F.lit(CONNECT)
+    closed = (F.col("eventid") == F.lit(CLOSED)) & ~anonymous
+    keyed = events.filter(opened | closed).select(
+        F.col("session").alias("session_id"),
+        F.when(anonymous, F.col("src_ip")).alias("anon_ip"),
+        F.when(anonymous, F.col("timestamp")).alias("anon_ts"),
+        F.when(opened, line_order("src_ip", "timestamp")).alias("connect"),
+        F.when(closed, line_order("timestamp", "duration")).alias("close"),
+    )
+    return keyed.groupBy("session_id", "anon_ip", "anon_ts").agg(
+        F.min("connect").alias("first_connect"), F.max("close").alias("last_close")
+    )
+
+
+def sessions_from_state(state: DataFrame) -> DataFrame:
+    """The sessions table from :func:`session_state`: the groups that have a connect."""
+    return state.filter(F.col("first_connect").isNotNull()).select(
         "session_id",
-        "src_ip",
-        "start_time",
-        F.lit(None).cast("timestamp").alias("end_time"),
-        F.lit(None).cast("double").alias("duration_ms"),
+        F.col("first_connect.src_ip").alias("src_ip"),
+        parse_event_time(F.col("first_connect.timestamp")).alias("start_time"),
+        parse_event_time(F.col("last_close.timestamp")).alias("end_time"),
+        decimal_number(F.col("last_close.duration")).alias("duration_ms"),
     )
-    return keyed.select(*SESSION_COLUMNS).unionByName(anonymous)
+
+
+def build_sessions(events: DataFrame) -> DataFrame:
+    """Sessions table: every open with the end time and duration of its last close, read in one scan."""
+    return sessions_from_state(session_state(events))
 
 
 def login_attempts(events: DataFrame) -> DataFrame:
@@ -139,7 +163,7 @@ def login_attempts(events: DataFrame) -> DataFrame:
     """
     logins = events.filter(F.col("eventid").isin(LOGIN_SUCCESS, LOGIN_FAILED))
     first = logins.groupBy("session", "username", "password", "timestamp").agg(
-        F.min(_line_order("eventid")).alias("first")
+        F.min(line_order("eventid")).alias("first")
     )
     return first.select(
         F.col("session").alias("session_id"),
@@ -160,6 +184,16 @@ def command_rows(events: DataFrame) -> DataFrame:
     return distinct.select("session_id", "command", parse_event_time(F.col("ts_raw")).alias("timestamp"), "ts_raw")
 
 
+def file_downloads(events: DataFrame) -> DataFrame:
+    """Downloads table: one row per distinct (session, URL, file hash, timestamp text) of fetched files.
+
+    Reads events with ``url`` and ``shasum``.
+    """
+    fetched = events.filter((F.col("eventid") == F.lit(FILE_DOWNLOAD)) & F.col("url").isNotNull())
+    distinct = fetched.select(F.col("session").alias("session_id"), "url", "shasum", F.col("timestamp").alias("ts_raw")).distinct()
+    return distinct.select("session_id", "url", "shasum", parse_event_time(F.col("ts_raw")).alias("timestamp"), "ts_raw")
+
+
 def orphan_closes(events: DataFrame) -> DataFrame:
     """Closes of session ids that have no connect in the input, kept for later loads."""
     connected = events.filter((F.col("eventid") == F.lit(CONNECT)) & F.col("session").isNotNull()).select(

@@ -13,9 +13,6 @@ the time it reaches the join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_ONE = "_one_row_key"
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -26,8 +23,7 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str =
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row global aggregate to every row of ``rows``.
 
-    ``one_row`` must be an aggregate without grouping keys, so it holds exactly
-    one row whatever the input size; the equi-join on a constant key lets
-    Spark broadcast it.
+    ``one_row`` must be an aggregate without grouping keys, so it holds exactly one row whatever the
+    input size, and the cross join adds no row.
     """
-    return rows.withColumn(_ONE, F.lit(0)).join(one_row.withColumn(_ONE, F.lit(0)), _ONE).drop(_ONE)
+    return rows.crossJoin(one_row)

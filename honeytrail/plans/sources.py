@@ -20,13 +20,14 @@ from honeytrail.sources import parse_events, parse_log_lines, read_log_lines, re
 class LogTables:
     """Event, geolocation and rule tables of one data folder, built on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, log: str = "log_lines"):
         self.spark = spark
         self.folder = folder
+        self.log = log
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_log_lines(self.spark, self.folder)
+        return read_log_lines(self.spark, self.folder, self.log)
 
     @cached_property
     def parsed(self) -> DataFrame:

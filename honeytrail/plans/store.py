@@ -36,10 +36,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from honeytrail.functions import parse_event_time, utc_day
+from honeytrail.functions import decimal_number, parse_event_time, utc_day
 from honeytrail.operators import events as ev
 from honeytrail.sources import parse_events, parse_log_lines
 
+# What a load fills unless told otherwise; ``downloads`` is filled on request.
 TABLES = ["opens", "closes", "login_attempts", "commands"]
 
 _STR, _TS, _LONG, _INT, _DBL = T.StringType(), T.TimestampType(), T.LongType(), T.IntegerType(), T.DoubleType()
@@ -64,6 +65,7 @@ SCHEMAS = {
         ("timestamp", _TS), ("ts_raw", _STR),
     ),
     "commands": _schema(("session_id", _STR), ("command", _STR), ("timestamp", _TS), ("ts_raw", _STR)),
+    "downloads": _schema(("session_id", _STR), ("url", _STR), ("shasum", _STR), ("timestamp", _TS), ("ts_raw", _STR)),
 }
 
 # Columns that identify a stored row; a load appends only rows whose key is new.
@@ -74,10 +76,12 @@ KEYS = {
     "closes": ["day", "session_id", "file_name", "line_no"],
     "login_attempts": ["day", "session_id", "username", "password", "ts_raw"],
     "commands": ["day", "session_id", "command", "ts_raw"],
+    "downloads": ["day", "session_id", "url", "shasum", "ts_raw"],
 }
 
 # Column whose UTC day partitions each table.
-DAY_OF = {"opens": "start_time", "closes": "end_time", "login_attempts": "timestamp", "commands": "timestamp"}
+DAY_OF = {"opens": "start_time", "closes": "end_time", "login_attempts": "timestamp", "commands": "timestamp",
+          "downloads": "timestamp"}
 
 _COMMIT_SCHEMA = _schema(("load_no", _LONG), ("table", _STR), ("load_id", _STR))
 _LOAD_SCHEMA = _schema(
@@ -223,7 +227,7 @@ class EventStore:
             .select(
                 F.col("session").alias("session_id"),
                 parse_event_time(F.col("last.timestamp")).alias("end_time"),
-                F.col("last.duration").try_cast(_DBL).alias("duration_ms"),
+                decimal_number(F.col("last.duration")).alias("duration_ms"),
                 "last.file_name", "last.line_no", F.lit(load_no).cast(_LONG).alias("load_no"),
             )
         )
@@ -234,6 +238,7 @@ class EventStore:
             "closes": closes,
             "login_attempts": logins,
             "commands": commands,
+            "downloads": ev.file_downloads(parse_events(lines, [ev.FILE_DOWNLOAD], more=("url", "shasum"))),
         }
 
     def _write(self, name: str, rows: DataFrame, load_id: str) -> None:

@@ -19,13 +19,14 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return expanded.select(*PARSED_COLUMNS)
 
 
-def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None) -> DataFrame:
+def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None, more: tuple[str, ...] = ()) -> DataFrame:
     """Valid events only, optionally restricted to exact event types.
 
     When ``eventids`` is given, lines that cannot hold one of them are dropped
     before JSON decoding: a line without a backslash stores strings literally,
     so it must contain the event type's text to carry it.  Lines with escapes
-    are always decoded.  Each kept line is decoded once.
+    are always decoded.  Each kept line is decoded once.  ``more`` names fields to
+    read besides the usual eight.
     """
     source = lines
     wanted = None if eventids is None else sorted(set(eventids))
@@ -34,9 +35,9 @@ def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None) -> Dat
         for eventid in wanted:
             maybe = maybe | (F.instr(F.col("line"), eventid) > 0)
         source = lines.filter(maybe)
-    decoded = source.select("file_name", "line_no", strict_event_array(F.col("line")).alias("_event"))
+    decoded = source.select("file_name", "line_no", strict_event_array(F.col("line"), more).alias("_event"))
     events = decoded.select("file_name", "line_no", F.lit(True).alias("is_valid"), F.inline("_event")).select(
-        *PARSED_COLUMNS
+        *PARSED_COLUMNS, *more
     )
     if wanted:
         events = events.filter(F.col("eventid").isin(*wanted))

@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``log_lines`` table of a data folder, projected to its three columns."""
-    return read_table(spark, folder, "log_lines").select(*LOG_LINE_COLUMNS)
+def read_log_lines(spark: SparkSession, folder: str, name: str = "log_lines") -> DataFrame:
+    """A table of log lines of a data folder, projected to its three columns."""
+    return read_table(spark, folder, name).select(*LOG_LINE_COLUMNS)
 
 
 def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:

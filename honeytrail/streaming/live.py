@@ -18,7 +18,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,41 +103,9 @@ SESSION_STATE_SCHEMA = (
 SESSION_KEYS = ["session_id", "anon_ip", "anon_ts"]
 
 
-def _order(*payload: str) -> Column:
-    return F.struct(F.col("file_name"), F.col("line_no"), *[F.col(c) for c in payload])
-
-
 def session_state(lines: DataFrame) -> DataFrame:
-    """Per session: its first connect and last close in line order (streaming aggregation).
-
-    Connects without a session id are their own group, keyed by address and
-    timestamp text; closes without a session id are ignored.
-    """
-    events = parse_events(lines, [ev.CONNECT, ev.CLOSED]).filter(
-        (F.col("eventid") == F.lit(ev.CONNECT)) | ((F.col("eventid") == F.lit(ev.CLOSED)) & F.col("session").isNotNull())
-    )
-    anonymous = F.col("session").isNull()
-    keyed = events.select(
-        F.col("session").alias("session_id"),
-        F.when(anonymous, F.col("src_ip")).alias("anon_ip"),
-        F.when(anonymous, F.col("timestamp")).alias("anon_ts"),
-        F.when(F.col("eventid") == F.lit(ev.CONNECT), _order("src_ip", "timestamp")).alias("connect"),
-        F.when(F.col("eventid") == F.lit(ev.CLOSED), _order("timestamp", "duration")).alias("close"),
-    )
-    return keyed.groupBy(*SESSION_KEYS).agg(
-        F.min("connect").alias("first_connect"), F.max("close").alias("last_close")
-    )
-
-
-def sessions_from_state(state: DataFrame) -> DataFrame:
-    """The sessions table from session state: groups that have a connect."""
-    return state.filter(F.col("first_connect").isNotNull()).select(
-        "session_id",
-        F.col("first_connect.src_ip").alias("src_ip"),
-        parse_event_time(F.col("first_connect.timestamp")).alias("start_time"),
-        parse_event_time(F.col("last_close.timestamp")).alias("end_time"),
-        F.col("last_close.duration").try_cast("double").alias("duration_ms"),
-    )
+    """Per session: its first connect and last close in line order (streaming aggregation)."""
+    return ev.session_state(parse_events(lines, [ev.CONNECT, ev.CLOSED]))
 
 
 def stream_sessions(
@@ -156,7 +124,7 @@ def stream_sessions(
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return sessions_from_state(latest(spark, out, SESSION_KEYS, SESSION_STATE_SCHEMA))
+    return ev.sessions_from_state(latest(spark, out, SESSION_KEYS, SESSION_STATE_SCHEMA))
 
 
 # Login attempts held in state
@@ -172,7 +140,7 @@ ATTEMPT_KEYS = ["session", "username", "password", "timestamp"]
 def attempt_state(lines: DataFrame) -> DataFrame:
     """Per attempt key: its first login event in line order (streaming aggregation)."""
     logins = parse_events(lines, [ev.LOGIN_SUCCESS, ev.LOGIN_FAILED])
-    return logins.groupBy(*ATTEMPT_KEYS).agg(F.min(_order("eventid")).alias("first"))
+    return logins.groupBy(*ATTEMPT_KEYS).agg(F.min(ev.line_order("eventid")).alias("first"))
 
 
 def attempts_from_state(state: DataFrame) -> DataFrame:
@@ -336,10 +304,8 @@ def stream_new_ip_alerts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_state(batch, batch_id)
-        opened = sessions_from_state(batch).filter(F.col("src_ip").isNotNull())
-        seen = opened.groupBy(F.col("src_ip").alias("ip")).agg(
-            F.min("start_time").alias("first_start"), F.count(F.lit(1)).alias("sessions_at_alert")
-        )
+        opened = ev.sessions_from_state(batch).filter(F.col("src_ip").isNotNull())
+        seen = opened.groupBy(F.col("src_ip").alias("ip")).agg(F.min("start_time").alias("first_start"))
         try:
             fresh = seen.join(spark.read.schema("ip string").parquet(alerts_path), "ip", "left_anti")
         except AnalysisException:
@@ -352,14 +318,18 @@ def stream_new_ip_alerts(
 
 
 def read_new_ip_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """One alert per current source address, with its earliest start over everything seen so far."""
-    alerts = spark.read.schema("ip string, first_start timestamp, sessions_at_alert bigint, batch_id bigint").parquet(
-        os.path.join(out, "alerts")
-    )
-    first = alerts.groupBy("ip").agg(F.min_by("sessions_at_alert", "batch_id").alias("sessions_at_alert"))
-    sessions = read_sessions(spark, os.path.join(out, "state")).filter(F.col("src_ip").isNotNull())
-    starts = sessions.groupBy(F.col("src_ip").alias("ip")).agg(F.min("start_time").alias("first_start"))
-    return first.join(starts, "ip", "inner").select("ip", "first_start", "sessions_at_alert")
+    """One alert per source address, as everything seen so far tells it.
+
+    ``first_start`` is the address's earliest start.  ``sessions_at_alert`` counts the sessions that
+    it opened in the first file that holds any, whatever files shared a micro-batch.
+    """
+    alerted = spark.read.schema("ip string").parquet(os.path.join(out, "alerts")).distinct()
+    state = latest(spark, os.path.join(out, "state"), SESSION_KEYS, SESSION_STATE_SCHEMA)
+    opened = state.select("first_connect.*").filter("src_ip IS NOT NULL")
+    per_file = opened.groupBy(F.col("src_ip").alias("ip"), "file_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min(parse_event_time(F.col("timestamp"))).alias("start"))
+    return per_file.join(alerted, "ip").groupBy("ip").agg(
+        F.min("start").alias("first_start"), F.min_by("n", "file_name").alias("sessions_at_alert"))
 
 
 __all__ = [
