@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 SLICE_BYTES = 2 << 20
-# Pieces of text whose ids a Python worker remembers.
-REMEMBERED = 600_000
+# Pieces of text whose ids a Python worker remembers, and how many of them stay when it makes room:
+# the first, because frequent words come early.
+REMEMBERED, KEPT = 600_000, 300_000
 
 # The white space that the tokenizer knows, and what it never cuts within: a run of other characters
 # with the space before it, or white space up to that.
@@ -63,7 +65,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.words) > REMEMBERED:
-            self.words.clear()
+            self.words = dict(islice(self.words.items(), KEPT))
         words = self.words
         split = [t.split(" ") for t in texts]
         new = set().union(*(s[1:] for s in split)).difference(words)
