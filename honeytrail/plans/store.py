@@ -72,7 +72,7 @@ SCHEMAS = {
 # Opens, like closes, are kept per connect line a load saw first; the earliest
 # in line order wins when the table is read, so loads may arrive in any order.
 KEYS = {
-    "opens": ["session_id", "_anon_ip", "_anon_ts", "file_name", "line_no"],
+    "opens": ["day", "session_id", "_anon_ip", "_anon_ts", "file_name", "line_no"],
     "closes": ["day", "session_id", "file_name", "line_no"],
     "login_attempts": ["day", "session_id", "username", "password", "ts_raw"],
     "commands": ["day", "session_id", "command", "ts_raw"],
@@ -242,8 +242,16 @@ class EventStore:
         }
 
     def _write(self, name: str, rows: DataFrame, load_id: str) -> None:
-        stored = self.table(name)
-        rows = rows.withColumn("day", utc_day(F.col(DAY_OF[name])))
+        """Append the rows whose key is new, comparing them with the stored days that they touch only."""
+        rows = rows.withColumn("day", utc_day(F.col(DAY_OF[name]))).persist()
+        try:
+            days = [r.day for r in rows.select("day").distinct().collect()]
+            touched = F.col("day").isin([day for day in days if day is not None])
+            self._append(name, rows, self.table(name).filter(touched | F.col("day").isNull() if None in days else touched), load_id)
+        finally:
+            rows.unpersist()
+
+    def _append(self, name: str, rows: DataFrame, stored: DataFrame, load_id: str) -> None:
         if name == "opens":
             rows, stored = _with_open_key(rows), _with_open_key(stored)
         fresh = _null_safe_anti(rows, stored, KEYS[name])
@@ -252,7 +260,8 @@ class EventStore:
             F.lit(load_id).alias("load_id"),
             "day",
         )
-        out.write.mode("append").partitionBy("day").parquet(os.path.join(self.root, name))
+        # Few files for each day, however many tasks made its rows; large days are split.
+        out.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(os.path.join(self.root, name))
 
     def _commit(self, name: str, load_no: int, load_id: str) -> None:
         marker = self.spark.createDataFrame([(load_no,)], "load_no bigint")
