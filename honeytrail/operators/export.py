@@ -10,6 +10,8 @@ values are written as JSON null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +76,14 @@ def panels(sessions: DataFrame, logins: DataFrame, commands: DataFrame, ip_geo:
     for part in arrays + [infra]:
         result = result.unionByName(part)
     return result
+
+
+def all_reports(sessions: DataFrame, logins: DataFrame, commands: DataFrame, ip_geo: DataFrame) -> DataFrame:
+    """Eleven rows ``report, payload``: the seven panels and four ad hoc reports as arrays of row objects."""
+    adhoc = [
+        _array_panel("adhoc_credentials", reports.top_credentials(logins, 5), _top_order(["username", "password"])),
+        _array_panel("adhoc_commands", reports.top_commands(commands, 5), _top_order(["command"])),
+        _array_panel("sessions_by_hour", reports.sessions_by_hour(sessions), [F.col("hour").asc_nulls_first()]),
+        _array_panel("sessions_by_day", reports.sessions_by_day(sessions), [F.col("day").asc_nulls_first()]),
+    ]
+    return reduce(DataFrame.unionByName, adhoc, panels(sessions, logins, commands, ip_geo)).withColumnRenamed("panel", "report")
