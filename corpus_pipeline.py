@@ -26,19 +26,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return named.filter(F.col("lang_pred") != UNKNOWN).select("text", "rest.*").select(*docs.columns)
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``key, row``: every row with a number of its own, as a ``doc_id`` may be missing or occur twice.
+
+    The numbers are stored with the rows, so that they stay the same however often they are read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id; rows without an id stay."""
-    found = stored(near_duplicates(docs, shingle=4, distance=4), "groups")
-    first = F.col("doc_id") == F.col("component_id")
-    kept = docs.join(stored(found.filter(~first).select("doc_id").distinct(), "copies"), "doc_id", "left_anti")
-    repeated = found.filter(first).groupBy("doc_id").count().filter("count > 1")
-    return (kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])).select(*docs.columns)
+    """Of each group of near-duplicates, one row: that with the smallest id, or any if none has an id."""
+    keyed = _with_keys(docs)
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), shingle=4, distance=4)
+    groups = stored(found.select(F.col("doc_id").alias("key"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key")
+    first = groups.join(keyed.select("key", "row.doc_id"), "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = stored(groups.select("key").join(first.select("first.key"), "key", "left_anti"), "copies")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item, not even a slightly edited one."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_keys(docs)
+    leaks = find_leaks(keyed.select(F.col("key").alias("doc_id"), "row.text"), read_table(spark, folder, "benchmark"))
+    found = stored(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaks")
+    return keyed.join(found, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,16 @@ def test_odd_documents(spark, data_dir, odd_docs):
             assert kept.dtypes == docs.dtypes
             assert kept.filter((F.col("score") != "own") | (F.col("target") != "own") | (F.col("copies") != "own")).count() == 0
         assert corpus_pipeline.assign_shards(spark, kept, "").count() == kept.count()
+
+
+def test_missing_and_repeated_ids(spark, data_dir, make_docs):
+    """Only copies and leaks go, whatever their ids are."""
+    folder = f"{data_dir}/sf0.001"
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    docs = make_docs([(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (9, texts[4]), (3, texts[4]), (None, texts[4]), (None, texts[1])])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, folder).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (3, texts[4])], key=str)
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    docs = make_docs([(None, leak), (None, texts[0]), (1, leak), (1, texts[1])])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, texts[0]), (1, texts[1])], key=str)
