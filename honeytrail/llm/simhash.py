@@ -240,10 +240,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     words are linked to each other.  A component whose every ``doc_id`` is NULL has a NULL id.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    codes = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("node")), "codes")
-    components = connected_components(link_fingerprints(codes, distance))
-    named = codes.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+    codes = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "codes")
+    # A fingerprint is its own node: it is never NULL, and no two share one as they may share a doc_id.
+    components = connected_components(link_fingerprints(codes.withColumn("node", F.col("fp")), distance))
+    linked = stored(components.withColumnRenamed("node", "fp").join(codes, "fp"), "linked")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    named = codes.join(linked.join(least, "component").select("fp", "least"), "fp", "left")
+    return marked.join(named.select("fp", F.coalesce("least", "first").alias("component_id")), "fp").select("doc_id", "fp", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

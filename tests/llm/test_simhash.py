@@ -77,3 +77,15 @@ def test_odd_documents(make_docs, odd_docs):
     assert dict(by_group) == {1: {1, 2, 3, 6}, 4: {4, 5}, 7: {7}, 8: {8}, 9: {9}, 10: {10}}
     assert found[1].fp == 0
     assert near_duplicates(make_docs([])).count() == 0
+
+
+def test_rows_without_an_id_join_no_other_group(make_docs):
+    """Unrelated texts without an id stay apart, and large ids beside them stay exact."""
+    large = (1 << 53) + 1
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"}
+    rows = [(None, texts["a"]), (None, texts["b"]), (None, texts["c"]), (large, texts["c"]), (large + 2, texts["d"]), (7, texts["e"]), (7, texts["f"])]
+    rows += [(large + 4, texts["a"] + " a"), (large + 6, texts["d"])]
+    found = near_duplicates(make_docs(rows), distance=12).collect()
+    component = {r.fp: r.component_id for r in found}
+    at = {name: component[int(np.uint64(fingerprint(text.encode(), 4)).view("i8"))] for name, text in texts.items()}
+    assert at == {"a": large + 4, "b": None, "c": large, "d": large + 2, "e": 7, "f": 7}
