@@ -4,11 +4,15 @@ An item with an error budget of ``k`` edits is cut into ``k + 1`` pieces.  Where
 the item with at most ``k`` edits, at least one piece is there unchanged, so an automaton over all
 pieces finds every place worth looking at.  Myers' bit-parallel algorithm then gives the exact edit
 distance of the item to the best passage there.
+
+A short item of several words is searched for without edits and between word borders.  A single
+short word is in too many texts to prove a leak, and counts only where it is the whole document.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -22,8 +26,10 @@ from honeytrail.sources import read_table
 
 # Characters of benchmark text that one pass over the documents searches for; more take more passes.
 PASS_CHARACTERS = 16_000_000
-# An item with fewer characters counts as found only where it is the whole document.
+# An item with fewer characters must be there unchanged and as whole words.
 SHORTEST = 32
+# Letters of scripts that put no spaces between words; two of them count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ud7ff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str) -> str:
@@ -31,6 +37,17 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def several_words(text: str) -> bool:
+    """Whether a text has two words or more."""
+    return len(re.findall(r"\w+", UNSPACED.sub(" ", text))) + len(UNSPACED.findall(text)) // 2 > 1
+
+
+def between_borders(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` cuts no word at either end."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() and not UNSPACED.search(text[at - 1 : at + 1])
+                   for at in (start, end))
+
+
 class Item:
     """One benchmark text with its edit budget and what the distance needs of its letters."""
 
@@ -79,8 +96,8 @@ class Searcher:
         for item_id, text in items:
             ids[plain(text)].append(item_id)
         ids.pop("", None)
-        self.short = {t: own for t, own in ids.items() if len(t) < SHORTEST}
-        self.items = [(own, Item(t, errors)) for t, own in ids.items() if len(t) >= SHORTEST]
+        self.words = {t: own for t, own in ids.items() if len(t) < SHORTEST and not several_words(t)}
+        self.items = [(own, Item(t, errors if len(t) >= SHORTEST else 0)) for t, own in ids.items() if t not in self.words]
         found: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, item) in enumerate(self.items):
             for start, piece in item.pieces():
@@ -93,14 +110,16 @@ class Searcher:
     def search(self, text: str) -> Iterator[tuple[int, int]]:
         """Each item id that the text holds within its budget, with the distance."""
         text = plain(text)
-        for item_id in self.short.get(text, ()):
+        for item_id in self.words.get(text, ()):
             yield item_id, 0
         if not self.items:
             return
         starts: dict[int, set[int]] = defaultdict(set)
         for end, found in self.pieces.iter(text):
             for k, offset in found:
-                starts[k].add(end - offset)
+                length = len(self.items[k][1].text)
+                if length >= SHORTEST or between_borders(text, end + 1 - length, end + 1):
+                    starts[k].add(end - offset)
         for k, at in starts.items():
             own, item = self.items[k]
             least = min((item.distance(text[a:b]) for a, b in _spans(sorted(at), len(item.text), item.budget)), default=len(item.text))
@@ -126,8 +145,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.07) -> D
     """``doc_id, item_id, distance`` for each benchmark item that a document holds.
 
     ``distance`` is the edit distance to the closest passage and at most ``errors`` of the item's
-    length; case and white space don't count.  Several items with one text are all reported.  NULL
-    or empty texts, on either side, hold nothing.  Every pass over the documents searches for a
+    length; case and white space don't count.  Items under 32 characters must be there unchanged and
+    as whole words; those of a single word are too common to prove a leak and are reported only where
+    they are the whole document.  Several items with one text are all reported.  NULL or empty
+    texts, on either side, hold nothing.  Every pass over the documents searches for a
     bounded amount of benchmark text, so a benchmark of any size fits.
     """
     items = benchmark.filter("text IS NOT NULL").select("item_id", "text")
