@@ -7,6 +7,9 @@ one pseudonym of its own format everywhere, and equal values stay linked across
 
 Numbers with check digits count only if these are right, and the pseudonyms' are right as well;
 dates are real dates that map to real dates.
+
+Card and account numbers are often printed in groups of four, and then nothing but the check digits tells
+where one ends and a number beside it begins.  Such a run of groups is found as a whole and cut up afterwards.
 """
 
 from __future__ import annotations
@@ -26,9 +29,17 @@ PATTERNS = {
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "phone": r"(?<![0-9+])(?:\+?[0-9]{1,3}[ -]?)?(?:\([0-9]{3}\)[ -]?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{4}[ -][0-9]{5}[ -][0-9]{6}"
+            r"|[0-9]{4}[ -][0-9]{4}[ -][0-9]{5}|62[0-9]{4}[ -][0-9]{13})(?![0-9])",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# The same kinds in groups of four, and a run of such groups, which no other value is part of.
+GROUPED = {"iban": "[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,4})?", "card": "[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?"}
+OTHER = "|".join(f"(?:{p})" for p in (PATTERNS | {"phone": "[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9])"}).values())
+RUN = (rf"(?<![0-9A-Za-z])(?:[A-Z]{{2}}[0-9]{{2}}|[0-9]{{4}})(?:[ -](?!{OTHER})[A-Z0-9]{{4}}(?![0-9A-Za-z])){{2,}}+"
+       rf"(?:[ -](?!{OTHER})[A-Z0-9]{{1,3}}(?![0-9A-Za-z]))?")
+ANY = "|".join(f"(?:{p})" for p in [*PATTERNS.values(), RUN])
+# Groups and separators of the longest and the shortest number in groups of four: 34 letters and digits, and 15.
+LONGEST, SHORTEST = 17, 7
 # Dates of 200 times 365 days from this one on are permuted among themselves.
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
 
@@ -50,7 +61,7 @@ def _luhn(digits: Column) -> Column:
 
 def _mod97(iban: Column) -> Column:
     """The remainder that checks a bank account number: 1 if it is right."""
-    turned = F.split(F.concat(F.substr(iban, F.lit(5)), F.substring(iban, 1, 4)), "")
+    turned = F.split(F.replace(F.concat(F.substr(iban, F.lit(5)), F.substring(iban, 1, 4)), F.lit(" "), F.lit("")), "")
     return F.aggregate(turned, F.lit(0), lambda rest, c: F.when(c.between("0", "9"), rest * 10 + F.ascii(c) - 48)
                        .otherwise(rest * 100 + F.ascii(c) - 55) % 97)
 
@@ -73,10 +84,31 @@ def _kind(value: Column) -> Column:
     kind = F.lit(None).cast("string")
     for name, pattern in reversed(PATTERNS.items()):
         valid = checks[name]() if name in checks else F.lit(True)
-        kind = F.when(value.rlike(f"^(?:{pattern})$"), F.when(valid, F.lit(name))).otherwise(kind)
+        kind = F.when(value.rlike(f"^(?:{pattern}|{GROUPED.get(name, pattern)})$"), F.when(valid, F.lit(name))).otherwise(kind)
     return kind
 
 
+def _parts(found: Column) -> Column:
+    """A match cut into values and what stands between them; only a run of groups has more than one part.
+
+    From each group on, the longest number with right check digits counts.
+    """
+
+    def cut(pieces: Column) -> Column:
+        def upto(i: Column, n: Column) -> Column:
+            return F.array_join(F.slice(pieces, i + 1, n), "")
+
+        def step(done: Column, i: Column) -> Column:
+            lengths = F.filter(F.array(*map(F.lit, range(LONGEST, SHORTEST - 1, -2))), lambda n: _kind(upto(i, n)).isNotNull())
+            return F.when(i < done.next, done).otherwise(_let(F.coalesce(F.get(lengths, F.lit(0)), F.lit(1)), lambda n: F.struct(
+                (i + n).alias("next"), F.concat(done.parts, F.array(upto(i, n))).alias("parts"))))
+
+        start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(pieces) - 1), start, step, lambda done: done.parts)
+
+    return F.when(found.rlike(f"^(?:{RUN})$"), _let(F.split(found, "(?<=[ -])|(?=[ -])"), cut)).otherwise(F.array(found))
+
+
 def _symbols(v: Column, kind: Column) -> Column:
     """Symbols ``s`` of a value with the number ``m`` that each place allows."""
 
@@ -157,10 +189,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("text")
     may = text.rlike("[0-9@]")
     gaps = F.split(text, ANY, -1)
-    values = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    values = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), _parts)
+    # The text before each part; there is none between the parts of one match.
+    before = F.flatten(F.zip_with(gaps, values, lambda gap, parts: F.when(parts.isNull(), F.array(gap)).otherwise(
+        F.transform(parts, lambda _, i: F.when(i == 0, gap).otherwise("")))))
     names = [c for c in docs.columns if c != "n_values"]
-    joined = _let(F.struct(values.alias("old"), F.transform(values, lambda v: pseudonym(v, key)).alias("new")), lambda x: F.struct(
-        F.array_join(F.zip_with(gaps, x.new, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "").alias("text"),
+    joined = _let(_let(F.flatten(values), lambda old: F.struct(old.alias("old"), F.transform(old, lambda v: pseudonym(v, key)).alias("new"))), lambda x: F.struct(
+        F.array_join(F.zip_with(before, x.new, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "").alias("text"),
         F.size(F.filter(F.zip_with(x.old, x.new, lambda old, new: old != new), lambda changed: changed)).alias("n")))
     done = docs.select(*names, F.when(may, joined).alias("_done"))
     return done.select(*[F.coalesce("_done.text", "text").alias("text") if c == "text" else c for c in names],

@@ -56,6 +56,22 @@ def test_values_in_texts_stay_linked(make_docs):
     assert one.text.endswith("Not 4539148803436468, 2023-02-29 or 1.2.3.400!") and shape(one.text) == shape(text)
 
 
+def test_numbers_beside_each_other(make_docs):
+    """Made-up card and account numbers with right check digits; whatever stands beside them, none stays."""
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4539148803436467", "3782 822463 10005"]
+    ibans = ["DE89 3704 0044 0532 0130 00", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "DE89370400440532013000"]
+    others = ["97.51.17.173", "2024-02-29", "(555) 123-4567", "555-123-4567", "123-45-6789", "anna.bell@mail.example.org"]
+    plain = ["12/27", "2027", "12", "EUR", "7"]
+    pairs = [(a, b) for a in cards + ibans for b in cards + ibans + others + plain]
+    pairs += [(b, a) for a, b in pairs if b in others + plain]
+    found = {r.doc_id: r for r in pseudonymise(make_docs([(i, f"{a} {b}") for i, (a, b) in enumerate(pairs)]), "k").collect()}
+    alone = {r.text: r.new for r in pseudonymise(make_docs([(1, v) for v in cards + ibans + others + plain]).selectExpr("text", "text AS old"), "k")
+             .selectExpr("old AS text", "text AS new").collect()}
+    assert all(alone[v] != v for v in cards + ibans + others)
+    wrong = [(pair, found[i].text) for i, pair in enumerate(pairs) if found[i].text != " ".join(alone[v] for v in pair)]
+    assert not wrong
+
+
 def test_odd_documents(make_docs, odd_docs):
     found = pseudonymise(odd_docs, "k")
     assert sorted(found.columns) == sorted(odd_docs.columns)
