@@ -3,8 +3,9 @@
 The parser turns a page into lines, one for each block of text, and knows for each line how many tags
 it took and which containers it lies in.  Lines with much text for their tags, smoothed over their
 neighbours, mark where the article is; the container that holds nearly all of them gives the text,
-short paragraphs included.  What an element says of itself (a menu, a form, an advert, comments) is
-left out before that.
+short paragraphs included.  What an
+element says of itself (a menu, a form, an advert, comments) is left out before that, but a name with such
+a word in it may also describe the layout around an article; then the share of the page's text decides.
 """
 
 from __future__ import annotations
@@ -34,42 +35,60 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "commentlist",
                "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies", "respond",
-               "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+               "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+# Page builders call every block some kind of widget; only these whole names mean one beside the article.
+WIDGETS = {"widget", "widget-area", "widgets"}
+# What readers or lawyers wrote may be longer than the article, so its length proves nothing.
+LONG_TEXTS = {"comment", "commentlist", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "notice", "notices", "replies", "respond"}
 OTHER_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation",
                "search", "toolbar"}
 NAME = re.compile(r"[a-z]+")
+# Names such as has-sidebar and page-no-comments tell what is around an element, not what it is.
+LAYOUT = re.compile(r"(?:(?<=[\s_-])|^)(?:has|no|with|without)[_-][\w-]+")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Spread, in lines, of the smoothing, and the share of the dense text that the article's container holds.
 SPREAD, SHARE = 1.5, 0.9
 
 
 class Lines(HTMLParser):
-    """The lines of a page: text, number of tags, and the containers around each."""
+    """The lines of a page: text, number of tags, the containers around each, and the heading it is in.
 
-    def __init__(self) -> None:
+    Elements whose name leaves doubt are numbered and left out, except those in ``kept``; ``sizes`` has
+    the length of text in each, and ``seen`` that of all text that may belong to an article.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], str]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        self.kept, self.sizes, self.seen = kept, {}, 0
+        self.doubtful: list[tuple[int, int, int]] = []
         self.around: list[tuple[int, str]] = []
         self.containers: dict[int, str] = {}
-        self.left_out = 0
+        self.left_out = self.surely_out = 0
         self.text: list[str] = []
         self.tags = 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(n for n, _ in self.around)))
+            heading = next((tag for tag, *_ in reversed(self.open) if tag in HEADINGS), "")
+            self.lines.append((text, self.tags, tuple(n for n, _ in self.around), heading))
             self.tags = 0
         self.text = []
 
-    def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """Whether an element is something other than the article; None if only a part of its name says so."""
         if tag in LEFT_OUT or tag == "header" and not any(t in ("article", "main") for _, t in self.around):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         given = {k: v or "" for k, v in attrs}
-        names = set(NAME.findall(f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        return (bool(names & OTHER_NAMES) or given.get("role", "").lower() in OTHER_ROLES or "hidden" in given
-                or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "").lower())
+        names = f"{given.get('class', '')} {given.get('id', '')}".lower()
+        whole, words = set(names.split()), OTHER_NAMES.intersection(NAME.findall(LAYOUT.sub(" ", names)))
+        if (bool(whole & (OTHER_NAMES | WIDGETS) or words & LONG_TEXTS) or given.get("role", "").lower() in OTHER_ROLES or "hidden" in given
+                or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "").lower()):
+            return True
+        return None if words else False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -80,14 +99,20 @@ class Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
             if tag == "body":  # a head that was never closed ends here
-                self.open, self.left_out = [], 0
+                self.open, self.doubtful, self.left_out, self.surely_out = [], [], 0, 0
         if tag == "hr" or tag not in BLOCKS and not attrs:
             return
         if tag == "p" or tag == "li":
             self._close(tag, within=CONTAINERS | {"ul", "ol", "blockquote"})
-        other = self._is_other(tag, attrs)
-        self.open.append((tag, other))
+        sure = other = self._is_other(tag, attrs)
+        if other is None:
+            number = len(self.sizes)
+            self.sizes[number] = 0
+            self.doubtful.append((len(self.open), number, self.seen))
+            sure, other = False, number not in self.kept
+        self.open.append((tag, other, sure))
         self.left_out += other
+        self.surely_out += sure
         if tag in CONTAINERS:
             number = len(self.containers)
             self.containers[number] = tag
@@ -97,8 +122,10 @@ class Lines(HTMLParser):
         """Close the innermost open ``tag`` and what was left open in it, but not beyond ``within``."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                for name, other in self.open[i:]:
+                self._measure(i)
+                for name, other, sure in self.open[i:]:
                     self.left_out -= other
+                    self.surely_out -= sure
                     if name in CONTAINERS:
                         self.around.pop()
                 del self.open[i:]
@@ -106,6 +133,12 @@ class Lines(HTMLParser):
             if self.open[i][0] in within:
                 return
 
+    def _measure(self, depth: int) -> None:
+        """Note the length of text in the doubtful elements that end with the one at ``depth``."""
+        while self.doubtful and self.doubtful[-1][0] >= depth:
+            _, number, before = self.doubtful.pop()
+            self.sizes[number] = self.seen - before
+
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
@@ -114,17 +147,23 @@ class Lines(HTMLParser):
         self._close(tag, within=frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if not self.surely_out:
+            self.seen += len(data.strip())
         if not self.left_out:
             self.text.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_line()
+        self._measure(0)
 
 
-def _dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
-    """Which lines have much text for their tags: the upper of two clusters of the smoothed ratio."""
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+def _dense(lines: list[tuple[str, int, tuple[int, ...], str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines have much text for their tags: the upper of two clusters of the smoothed ratio.
+
+    Also which of them have it by themselves, without their neighbours.
+    """
+    ratio = np.array([len(text) / max(tags, 1) for text, tags, *_ in lines])
     reach = np.arange(-4, 5)
     weight = np.exp(-0.5 * (reach / SPREAD) ** 2)
     smooth = np.convolve(ratio, weight, "full")[4:-4] / np.convolve(np.ones(len(ratio)), weight, "full")[4:-4]
@@ -137,31 +176,40 @@ def _dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
         if new == limit:
             break
         limit = new
-    return smooth >= limit
+    return smooth >= limit, ratio >= limit
 
 
-def main_text(html: str) -> str:
-    """The article of a page, its blocks joined by line feeds; empty if there is none."""
-    page = Lines()
+def _parsed(html: str, kept: frozenset[int] = frozenset()) -> Lines:
+    page = Lines(kept)
     page.feed(html)
     page.close()
+    return page
+
+
+def main_text(html: str) -> str:
+    """The article of a page, its blocks joined by line feeds; empty if there is none."""
+    page = _parsed(html)
+    if around := frozenset(n for n, size in page.sizes.items() if 2 * size > page.seen):
+        page = _parsed(html, around)
     if not page.lines:
         return ""
     held: dict[int, int] = {}
     total = 0
-    for (text, _, around), dense in zip(page.lines, _dense(page.lines), strict=True):
+    smooth, _ = _dense(page.lines)
+    for (text, _, around, _), dense in zip(page.lines, smooth, strict=True):
         if dense:
             total += len(text)
             for container in around:
                 held[container] = held.get(container, 0) + len(text)
     # Containers are numbered as they open, so the last with enough of the dense text is the innermost.
     chosen = max((c for c, n in held.items() if n >= SHARE * total), default=None)
-    for text, _, around in page.lines:
-        if chosen in around:
-            named = [c for c in around[: around.index(chosen) + 1] if page.containers[c] in ("article", "main")]
-            chosen = named[-1] if named else chosen
-            break
-    return "\n".join(text for text, _, around in page.lines if chosen is None or chosen in around)
+    if chosen is None:
+        return "\n".join(text for text, *_ in page.lines)
+    around = next(around for _, _, around, _ in page.lines if chosen in around)
+    named = [c for c in around[: around.index(chosen) + 1] if page.containers[c] in ("article", "main")]
+    if named:
+        return "\n".join(text for text, _, around, _ in page.lines if named[-1] in around)
+    return "\n".join(text for text, _, around, _ in page.lines if chosen in around)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

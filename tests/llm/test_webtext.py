@@ -20,6 +20,17 @@ def test_layouts():
         assert main_text(page) == text, page[:80]
 
 
+def test_names_that_describe_the_layout():
+    body, text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS), "\n".join(SHOWN)
+    side = f'<div class="left-sidebar">{MENU}</div>'
+    for name in ("content has-sidebar", "no-sidebar", "elementor-widget-container", "content-sidebar-wrap", "page-with-comments"):
+        assert main_text(f'<body><div class="{name}"><div>{body}</div>{side}</div><div class="site-footer">© T</div></body>') == text, name
+    parts = "".join(f'<div class="elementor-widget-container"><p>{p}</p></div>' for p in PARAGRAPHS)
+    assert main_text(f"<body><div>{parts}</div></body>") == text
+    thread = '<div class="comments-area">' + "<p>I read this whole article and I think that it is right.</p>" * 40 + "</div>"
+    assert main_text(f"<body><div>{body}</div>{thread}</body>") == text
+
+
 def test_white_space_and_references():
     page = "<article><h1>A  &lt;title&gt;</h1><p>One\n\t two&nbsp;&#x41;<b>three</b>four<p>Fünf &copy;<br>six</article>"
     assert main_text(page) == "A <title>\nOne two Athreefour\nFünf © six"
