@@ -3,7 +3,7 @@
 The parser turns a page into lines, one for each block of text, and knows for each line how many tags
 it took and which containers it lies in.  Lines with much text for their tags, smoothed over their
 neighbours, mark where the article is; the container that holds nearly all of them gives the text,
-short paragraphs included.  What an
+short paragraphs included.  A headline or lead that stands beside that container belongs to it.  What an
 element says of itself (a menu, a form, an advert, comments) is left out before that, but a name with such
 a word in it may also describe the layout around an article; then the share of the page's text decides.
 """
@@ -179,6 +179,34 @@ def _dense(lines: list[tuple[str, int, tuple[int, ...], str]]) -> tuple[np.ndarr
     return smooth >= limit, ratio >= limit
 
 
+def _widened(lines: list[tuple[str, int, tuple[int, ...], str]], dense: np.ndarray, chosen: int) -> set[int]:
+    """The lines of the container ``chosen`` and those of the article that stand beside it.
+
+    From the inside out, blocks that are mostly dense text are taken where the first of them are found, and
+    headings before the container up to the page's title.  So are single lines between these and the container.
+    """
+    taken = {i for i, line in enumerate(lines) if chosen in line[2]}
+    start, around = min(taken), lines[min(taken)][2]
+    dense_found = False
+    for depth in range(around.index(chosen) - 1, -1, -1):
+        if any(lines[i][3] == "h1" for i in taken):
+            break
+        blocks: dict[tuple[bool, int], list[int]] = {}
+        for i, (_, _, own, _) in enumerate(lines):
+            if len(own) > depth and own[depth] == around[depth] and own[depth + 1 : depth + 2] != around[depth + 1 : depth + 2]:
+                blocks.setdefault((True, own[depth + 1]) if len(own) > depth + 1 else (False, i), []).append(i)
+        new: set[int] = set()
+        for block in blocks.values():
+            size = sum(len(lines[i][0]) for i in block)
+            if 2 * sum(len(lines[i][0]) for i in block if dense[i] and not dense_found or lines[i][3] and i < start) >= size:
+                new.update(block)
+        first = min(new, default=start)
+        new.update(block[0] for block in blocks.values() if len(block) == 1 and first < block[0] < start)
+        dense_found = dense_found or any(dense[i] for i in new)
+        taken |= new
+    return taken
+
+
 def _parsed(html: str, kept: frozenset[int] = frozenset()) -> Lines:
     page = Lines(kept)
     page.feed(html)
@@ -195,7 +223,7 @@ def main_text(html: str) -> str:
         return ""
     held: dict[int, int] = {}
     total = 0
-    smooth, _ = _dense(page.lines)
+    smooth, alone = _dense(page.lines)
     for (text, _, around, _), dense in zip(page.lines, smooth, strict=True):
         if dense:
             total += len(text)
@@ -209,7 +237,7 @@ def main_text(html: str) -> str:
     named = [c for c in around[: around.index(chosen) + 1] if page.containers[c] in ("article", "main")]
     if named:
         return "\n".join(text for text, _, around, _ in page.lines if named[-1] in around)
-    return "\n".join(text for text, _, around, _ in page.lines if chosen in around)
+    return "\n".join(page.lines[i][0] for i in sorted(_widened(page.lines, alone, chosen)))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def test_names_that_describe_the_layout():
     assert main_text(f"<body><div>{body}</div>{thread}</body>") == text
 
 
+def test_title_and_lead_outside_the_inner_container():
+    body, text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS * 3), "\n".join(SHOWN * 3)
+    lead = "What this article is about, in one sentence of some length."
+    post = f"<div class=post><h1>Title</h1><div class=intro>{lead}</div><div class=entry>{body}</div></div>"
+    links = f"<div><h3>Topics</h3>{MENU}</div>"
+    for page in (post, f"<body>{links}{post}{links}<div>© T</div></body>",
+                 f"<body>{links}<div><div><h1>Title</h1></div><div>{lead}</div><div><div>{body}</div></div></div>{links}</body>"):
+        assert main_text(page) == f"Title\n{lead}\n{text}", page[:80]
+
+
 def test_white_space_and_references():
     page = "<article><h1>A  &lt;title&gt;</h1><p>One\n\t two&nbsp;&#x41;<b>three</b>four<p>Fünf &copy;<br>six</article>"
     assert main_text(page) == "A <title>\nOne two Athreefour\nFünf © six"
