@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from honeytrail.llm.texts import utf8_slices
 from honeytrail.sources import read_table
@@ -33,6 +33,8 @@ ORC_OPTIONS = {
     "compression": "zstd",
 }
 SLICE_BYTES = 2 << 20
+# New words that are encoded as one text.
+JOINED = 500
 # Pieces of text whose ids a Python worker remembers, and how many of them stay when it makes room:
 # the first, because frequent words come early.
 REMEMBERED, KEPT = 600_000, 300_000
@@ -57,10 +59,29 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        space = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ")[0][0]
+        self.leads = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.leads[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         self.words: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<i4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it.
+
+        Many words are encoded as one text, and its ids are cut where a token begins with a space.
+        """
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        found: list[bytes] = []
+        for group, joined in zip(groups, self._ids([" " + " ".join(group) for group in groups]), strict=True):
+            cuts = np.flatnonzero(self.leads[np.frombuffer(joined, "<i4")]) * 4
+            if len(cuts) == len(group):
+                found += [joined[a:b] for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(joined)], strict=True)]
+            else:  # an added token took a space to itself
+                found += self._ids([" " + w for w in group])
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -71,7 +92,7 @@ class Encoder:
         new = set().union(*(s[1:] for s in split)).difference(words)
         clean = [w for w in new if w and not EDGE.match(w)]
         words.update(dict.fromkeys(new))
-        words.update(zip(clean, self._ids([" " + w for w in clean]), strict=True))
+        words.update(zip(clean, self._word_ids(clean), strict=True))
         firsts = self._ids([s[0] for s in split])
         found = []
         for text, first, (start, *rest) in zip(texts, firsts, split, strict=True):
@@ -94,7 +115,7 @@ class Encoder:
 _encoders: dict[int, Encoder] = {}
 
 
-def _encoder(definition: str) -> Encoder:
+def worker_encoder(definition: str) -> Encoder:
     """This worker's encoder, kept from task to task."""
     key = zlib.crc32(definition.encode())
     if key not in _encoders:
@@ -114,7 +135,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = 2) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, end = 0, np.array([end_id], "<i4").tobytes()
         for part, texts in utf8_slices(batches, "text", SLICE_BYTES):
-            ids = [own + end for own in _encoder(definition).encode([t.decode() for t in texts])]
+            ids = [own + end for own in worker_encoder(definition).encode([t.decode() for t in texts])]
             ends = np.cumsum([0, *(len(own) // 4 for own in ids)])
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays(
@@ -123,7 +144,9 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = 2) -
             before += int(ends[-1])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, "doc_id bigint, before bigint, ids array<int>").write.options(**ORC_OPTIONS).orc(path)
+    # One file for each task, whatever the session says, as ``before`` counts through the task's rows.
+    writer = ordered.mapInArrow(encode, "doc_id bigint, before bigint, ids array<int>").write
+    writer.options(**ORC_OPTIONS, maxRecordsPerFile=0).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
