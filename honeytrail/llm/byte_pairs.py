@@ -23,6 +23,8 @@ from honeytrail.llm.tokens import worker_encoder
 from honeytrail.sources import read_table
 
 SLICE_BYTES = 2 << 20
+# Rows that are decoded at once.
+DECODED = 500
 
 
 def byte_characters() -> list[str]:
@@ -98,10 +100,20 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = token_bytes(definition).__getitem__
+        known = token_bytes(definition)
+        lengths = np.array([len(token) for token in known])
+        letters, begins = np.frombuffer(b"".join(known), "u1"), np.cumsum(lengths) - lengths
         for batch in batches:
-            found = [b"".join(map(known, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=["doc_id", "ids", "decoded"])
+            for at in range(0, batch.num_rows, DECODED):
+                part = batch.slice(at, DECODED)
+                found = []
+                for ids in part.column(1):
+                    own = np.zeros(0, "i4") if ids.values is None else ids.values.to_numpy()
+                    spans = lengths[own]
+                    # Every byte's place in the vocabulary: where its token begins there, and how far it is into the token.
+                    places = np.arange(spans.sum()) + np.repeat(begins[own] - (np.cumsum(spans) - spans), spans)
+                    found.append(letters[places].tobytes())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
 

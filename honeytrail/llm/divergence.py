@@ -24,14 +24,14 @@ from honeytrail.sources import read_table
 from honeytrail.sources.scratch import stored
 
 # Bytes of the prefixes that are counted before whole terms are.
-LEVELS = (4, 8, 16)
+LEVELS = (4, 8)
 # Bits of the bitmap of prefixes that stay, 8 MB.
 BITS = 1 << 26
 SLICE_BYTES = 4 << 20
 # Counters that a task holds before it sends them on, and prefixes whose bit it remembers.
 HELD = 1_000_000
 # Terms times sources that are compared at once.
-COMPARED = 1 << 20
+COMPARED = 1 << 17
 
 # Terms are runs of ASCII letters and of all characters beyond ASCII; only A-Z are lower-cased.
 _TERMS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
@@ -60,46 +60,44 @@ def _bitmap(prefixes: DataFrame) -> bytes:
     return b"".join(found.get(i + 1, bytes(width)) for i in range(BITS // 8 // width))
 
 
-def _counts(docs: DataFrame, length: int | None, before: int, bits: bytes | None) -> DataFrame:
-    """``lang, source, term, docs, n``: parts of how many documents hold a term, and how often it occurs.
+def _counts(docs: DataFrame, length: int | None, before: int | None, bits: bytes | None, by_source: bool = False) -> DataFrame:
+    """``lang, source, term, n``: parts of how many documents hold each term, cut to ``length``.
 
-    With a ``length``, terms are cut to it and counted by language and documents only.
+    With ``by_source``, every occurrence counts, and sources are kept apart.  Terms whose first
+    ``before`` bytes were discarded are not sent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stayed: dict[str, Stayed] = {}
-        holding, occurring = defaultdict(Counter), defaultdict(Counter)
+        found = defaultdict(Counter)
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, source), held in holding.items():
-                often = occurring.get((lang, source), held)
+            for (lang, source), held in found.items():
+                if shared.value is not None:
+                    keep = stayed.setdefault(lang, Stayed(lang, shared.value))
+                    held = {term: n for term, n in held.items() if keep[term[:before]]}
+                    if len(keep) > HELD:
+                        del stayed[lang]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(held), pa.string()), pa.array([source] * len(held), pa.string()), pa.array(list(held), pa.binary()),
-                     pa.array(list(held.values()), pa.int64()), pa.array([often[term] for term in held], pa.int64())],
-                    names=["lang", "source", "term", "docs", "n"])
-            holding.clear()
-            occurring.clear()
+                    [pa.repeat(lang, len(held)), pa.repeat(source, len(held)), pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())],
+                    names=["lang", "source", "term", "n"])
+            found.clear()
 
         for part, texts in utf8_slices(batches, "text", SLICE_BYTES):
             for text, lang, source in zip(texts, part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
                 terms = text.translate(_TERMS).split()
-                different = set(terms)
-                if shared.value is not None:
-                    keep = stayed.get(lang)
-                    if keep is None or len(keep) > HELD:
-                        keep = stayed[lang] = Stayed(lang, shared.value)
-                    different = {term for term in different if keep[term[:before]]}
-                if length is not None:
-                    holding[lang, ""].update({term[:length] for term in different})
+                if by_source:
+                    found[lang, source].update(terms)
+                elif length is None:
+                    found[lang, ""].update(set(terms))
                 else:
-                    holding[lang, source].update(different)
-                    occurring[lang, source].update([term for term in terms if term in different])
-            if sum(map(len, holding.values())) > HELD:
+                    found[lang, ""].update({term[:length] for term in set(terms)})
+            if sum(map(len, found.values())) > HELD:
                 yield from counted()
         yield from counted()
 
-    return docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, term binary, docs bigint, n bigint")
+    return docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, term binary, n bigint")
 
 
 def frequent_terms(docs: DataFrame, least: int, levels: tuple[int, ...] = LEVELS) -> DataFrame:
@@ -108,13 +106,13 @@ def frequent_terms(docs: DataFrame, least: int, levels: tuple[int, ...] = LEVELS
     A row stands for one source that has the term.  ``docs`` has ``text, lang, source``, none of
     the last two NULL.
     """
-    before, bits = 0, None
-    for length in levels:
-        held = _counts(docs, length, before, bits).groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
-        before, bits = length, _bitmap(held.filter(F.col("docs") >= least))
-    counts = stored(_counts(docs, None, before, bits).groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "terms")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least)
-    return counts.select("lang", "source", "term", "n").join(kept.select("lang", "term"), ["lang", "term"])
+    before, bits = None, None
+    for length in [*levels, None]:
+        held = _counts(docs, length, before, bits).groupBy("lang", "term").agg(F.sum("n").alias("docs"))
+        kept = stored(held.filter(F.col("docs") >= least).select("lang", "term"), "prefixes")
+        before, bits = length, _bitmap(kept)
+    often = _counts(docs, None, None, bits, by_source=True).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    return often.join(kept, ["lang", "term"])
 
 
 def _per_billion(n: Column, total: Column, terms: Column) -> Column:
