@@ -65,31 +65,49 @@ def token_bytes(definition: str) -> list[bytes]:
     return [found.get(i, b"") for i in range(max(found, default=-1) + 1)]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids, starts`` of batches of ``doc_id, text``."""
+    lengths = np.array([len(token) for token in token_bytes(definition)])
+    for part, texts in utf8_slices(batches, "text", SLICE_BYTES):
+        found = worker_encoder(definition).encode([t.decode() for t in texts])
+        ids = np.frombuffer(b"".join(found), "<i4")
+        ends = np.cumsum([0, *(len(own) // 4 for own in found)])
+        # How many characters of the whole slice begin before each byte.
+        begins = (np.frombuffer(b"".join(texts), "u1") & 0xC0) != 0x80
+        characters = np.concatenate([[0], np.cumsum(begins)])
+        spans = lengths[ids]
+        first = characters[np.cumsum([0, *map(len, texts)])[:-1]]
+        starts = characters[np.cumsum(spans) - spans + 1] - 1 - np.repeat(first, np.diff(ends))
+        offsets = pa.array(ends, pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(v.astype("i4"))) for v in (ids, starts))], names=["doc_id", "ids", "starts"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids, decoded`` of batches that begin with ``doc_id, ids``."""
+    known = token_bytes(definition)
+    lengths = np.array([len(token) for token in known])
+    letters, begins = np.frombuffer(b"".join(known), "u1"), np.cumsum(lengths) - lengths
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED):
+            part = batch.slice(at, DECODED)
+            found = []
+            for ids in part.column(1):
+                own = np.zeros(0, "i4") if ids.values is None else ids.values.to_numpy()
+                spans = lengths[own]
+                # Every byte's place in the vocabulary: where its token begins there, and how far it is into the token.
+                places = np.arange(spans.sum()) + np.repeat(begins[own] - (np.cumsum(spans) - spans), spans)
+                found.append(letters[places].tobytes())
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found, pa.binary())], names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id, ids, starts`` for every row of ``docs`` (``doc_id, text``).
 
     ``starts`` holds the index of the character in which each token begins.  Tokens that share a
     character have the same start.  A NULL or empty text has no ids.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = np.array([len(token) for token in token_bytes(definition)])
-        for part, texts in utf8_slices(batches, "text", SLICE_BYTES):
-            found = worker_encoder(definition).encode([t.decode() for t in texts])
-            ids = np.frombuffer(b"".join(found), "<i4")
-            ends = np.cumsum([0, *(len(own) // 4 for own in found)])
-            # How many characters of the whole slice begin before each byte, and at or before it.
-            begins = (np.frombuffer(b"".join(texts), "u1") & 0xC0) != 0x80
-            characters = np.concatenate([[0], np.cumsum(begins)])
-            spans = lengths[ids]
-            first = characters[np.cumsum([0, *map(len, texts)])[:-1]]
-            starts = characters[np.cumsum(spans) - spans + 1] - 1 - np.repeat(first, np.diff(ends))
-            offsets = pa.array(ends, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.ListArray.from_arrays(offsets, pa.array(v.astype("i4"))) for v in (ids, starts))],
-                names=["doc_id", "ids", "starts"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>, starts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, definition), "doc_id bigint, ids array<int>, starts array<int>")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
@@ -98,24 +116,13 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     The ids of a whole text give its UTF-8 bytes.  Ids cut out of it may begin or end inside a
     character, so what reads them as text must expect that.
     """
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, definition), "doc_id bigint, ids array<int>, decoded binary")
+
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = token_bytes(definition)
-        lengths = np.array([len(token) for token in known])
-        letters, begins = np.frombuffer(b"".join(known), "u1"), np.cumsum(lengths) - lengths
-        for batch in batches:
-            for at in range(0, batch.num_rows, DECODED):
-                part = batch.slice(at, DECODED)
-                found = []
-                for ids in part.column(1):
-                    own = np.zeros(0, "i4") if ids.values is None else ids.values.to_numpy()
-                    spans = lengths[own]
-                    # Every byte's place in the vocabulary: where its token begins there, and how far it is into the token.
-                    places = np.arange(spans.sum()) + np.repeat(begins[own] - (np.cumsum(spans) - spans), spans)
-                    found.append(letters[places].tobytes())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], names=["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """The rows of :func:`decode_ids` for the ids of :func:`encode_texts`, made by one worker in one pass."""
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, definition), definition), "doc_id bigint, ids array<int>, decoded binary")
 
 
 def document_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
@@ -125,7 +132,7 @@ def document_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
     that the environment variable ``TOKENIZER_DIR`` names.
     """
     definition = ranked_tokenizer(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), definition), definition)
+    decoded = round_trip(read_table(spark, folder, "documents"), definition)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
