@@ -1,44 +1,44 @@
 """Stored event tables: idempotent, restartable loads of log lines into Parquet.
 
-A store is a folder (on shared storage) holding four append-only tables and a
-commit ledger::
-
-    <root>/opens/day=<yyyy-MM-dd>/*.parquet
-    <root>/closes/...            one row per (session, close line) a load saw last
-    <root>/login_attempts/...    one row per attempt key
-    <root>/commands/...          one row per command key
-    <root>/_commits/table=<t>/load_id=<id>/*.json
-
-Every row carries the ``load_id`` of the load that wrote it, and only after
-Spark has committed a table's write does the load add a marker to
-``_commits``.  Readers semi-join each table with its markers, so the files of
-a write that stopped halfway are never read, and a later load redoes the
-work.  A load appends only keys that no committed row holds yet (a null-safe
-anti join), which makes re-running a load, or loading overlapping lines, a
-no-op.  The UTC day is part of every key that fixes it (a timestamp text fixes
-its day), so the anti join reads only the stored days the load touches.
-
-Sessions are never updated in place: a load records the last close it saw per
-session with its load number, and :meth:`EventStore.sessions` joins every open
-to the latest close in line order across all loads.  A close read before its
-connect is therefore applied as soon as the connect is stored.
+A store is a folder on shared storage.  Each load writes folders of its own, and a ledger says which
+loads count::
+
+    <root>/<table>/load=<load>/day=<yyyy-MM-dd>/*.parquet
+    <root>/_ledger/<epoch>-<number>.json    one small file for each finished load or merge
+
+The tables are ``opens`` and ``closes`` (one row per session and line that a load saw first or last),
+``login_attempts``, ``commands`` and, on request, ``downloads``.  A load counts once its ledger file
+stands, with all of its tables at once; what a stopped load left behind is never read, and a later
+load redoes the work.  A load appends only keys that the store doesn't hold yet (a null-safe anti
+join), which makes re-running a load, or loading overlapping lines, a no-op.  The UTC day is part of
+every key that fixes it (a timestamp text fixes its day), so the anti join reads only the stored days
+the load touches.  One process at a time may write to a store; any number may read it.
+
+Sessions are never updated in place: a load records the last close it saw per session with its load
+number, and :meth:`EventStore.sessions` joins every open to the latest close in line order across all
+loads.  A close read before its connect is therefore applied as soon as the connect is stored.
+
+Months of short loads leave many small files.  :meth:`EventStore.compact` writes all rows anew with
+few files for each day, then switches readers over with one ledger file.  That file begins a new
+epoch, so readers stop looking at the ledger's older files too.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from honeytrail.functions import decimal_number, parse_event_time, utc_day
 from honeytrail.operators import events as ev
-from honeytrail.sources import parse_events, parse_log_lines
+from honeytrail.sources import parse_log_lines
+from honeytrail.sources.files import file_names, remove_folder, write_text
 
 # What a load fills unless told otherwise; ``downloads`` is filled on request.
 TABLES = ["opens", "closes", "login_attempts", "commands"]
@@ -50,7 +50,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields])
 
 
-# Stored columns of each table, without the load_id and day partition columns.
+# Stored columns of each table, without the day that partitions it.
 SCHEMAS = {
     "opens": _schema(
         ("session_id", _STR), ("src_ip", _STR), ("start_time", _TS), ("ts_raw", _STR),
@@ -83,17 +83,57 @@ KEYS = {
 DAY_OF = {"opens": "start_time", "closes": "end_time", "login_attempts": "timestamp", "commands": "timestamp",
           "downloads": "timestamp"}
 
-_COMMIT_SCHEMA = _schema(("load_no", _LONG), ("table", _STR), ("load_id", _STR))
-_LOAD_SCHEMA = _schema(
-    ("load_no", _LONG), ("lines_read", _LONG), ("events_processed", _LONG), ("lines_skipped", _LONG),
-    ("load_id", _STR),
-)
+_ENTRY_SCHEMA = _schema(
+    ("number", _LONG), ("folders", T.ArrayType(_STR)), ("lines_read", _LONG), ("events_processed", _LONG), ("lines_skipped", _LONG))
 
 
 class StopLoad(Exception):
     """Raised by a progress callback to stop a load between two writes."""
 
 
+class Ledger:
+    """Which folders under ``root`` hold what is stored, as a series of small files.
+
+    Each file adds folders.  The first file of an epoch names all folders that count, and readers look
+    at the newest epoch only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = os.path.join(root, "_ledger")
+
+    def _names(self) -> list[str]:
+        names = [name for name in file_names(self.spark, self.path) if name.endswith(".json") and not name.startswith(".")]
+        return [name for name in names if name[:6] == names[-1][:6]]
+
+    def entries(self) -> DataFrame:
+        """The entries of the newest epoch: ``number``, the ``folders`` added, and what a load counted."""
+        paths = [os.path.join(self.path, name) for name in self._names()]
+        return self.spark.read.schema(_ENTRY_SCHEMA).json(paths) if paths else self.spark.createDataFrame([], _ENTRY_SCHEMA)
+
+    def folders(self) -> list[str]:
+        """The folders that count, oldest first."""
+        return [folder for row in self.entries().orderBy("number").collect() for folder in row.folders]
+
+    def next_number(self) -> int:
+        names = self._names()
+        return int(names[-1][7:15]) + 1 if names else 1
+
+    def add(self, folder: str, **counts: int) -> int:
+        """Let a finished folder count from now on."""
+        return self._write(self._names()[-1][:6] if self._names() else "000000", [folder], counts)
+
+    def replace(self, folders: list[str]) -> int:
+        """Let only these folders count from now on."""
+        names = self._names()
+        return self._write(f"{int(names[-1][:6]) + 1 if names else 0:06d}", folders, {})
+
+    def _write(self, epoch: str, folders: list[str], counts: dict[str, int]) -> int:
+        number = self.next_number()
+        write_text(self.spark, os.path.join(self.path, f"{epoch}-{number:08d}.json"), json.dumps({"number": number, "folders": folders, **counts}))
+        return number
+
+
 def _with_open_key(opens: DataFrame) -> DataFrame:
     anonymous = F.col("session_id").isNull()
     return opens.withColumn("_anon_ip", F.when(anonymous, F.col("src_ip"))).withColumn(
@@ -114,37 +154,27 @@ class EventStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.ledger = Ledger(spark, root)
+        self._made: set[str] = set()
 
     # Reading
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def commits(self) -> DataFrame:
-        """One row per committed write: load_no, table and load_id."""
-        path = os.path.join(self.root, "_commits")
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-
     def loads(self) -> DataFrame:
-        """The audit of every finished load: lines read, events processed and lines skipped."""
-        path = os.path.join(self.root, "_loads")
-        try:
-            return self.spark.read.schema(_LOAD_SCHEMA).json(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOAD_SCHEMA)
+        """The audit of every load since the last merge: lines read, events processed and lines skipped."""
+        return self.ledger.entries().filter("lines_read IS NOT NULL").select(
+            F.col("number").alias("load_no"), "lines_read", "events_processed", "lines_skipped")
+
+    def table(self, name: str, folders: list[str] | None = None) -> DataFrame:
+        """The rows of one stored table, with the ``day`` that partitions it."""
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField("day", _STR)])
+        there = set(file_names(self.spark, os.path.join(self.root, name)))
+        paths = [self._path(name, folder) for folder in (self.ledger.folders() if folders is None else folders) if f"load={folder}" in there]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", os.path.join(self.root, name)).parquet(*paths)
 
-    def table(self, name: str) -> DataFrame:
-        """Committed rows of one stored table, with its ``load_id`` and ``day`` columns."""
-        schema = T.StructType(SCHEMAS[name].fields + [T.StructField("load_id", _STR), T.StructField("day", _STR)])
-        rows = self._read(os.path.join(self.root, name), schema)
-        done = self.commits().filter(F.col("table") == F.lit(name)).select("load_id")
-        return rows.join(done, "load_id", "left_semi")
+    def _path(self, name: str, folder: str) -> str:
+        return os.path.join(self.root, name, f"load={folder}")
 
     def opens(self) -> DataFrame:
         """First stored connect per session id in line order (per address and time text if it has none)."""
@@ -193,12 +223,14 @@ class EventStore:
 
     # Loading
 
-    def _next_load_no(self) -> int:
-        row = self.commits().agg(F.max("load_no").alias("n")).first()
-        return (row.n or 0) + 1
+    def _new_folder(self, kind: str, number: int) -> str:
+        folder = f"{kind}-{number:08d}-{uuid.uuid4().hex[:8]}"
+        self._made.add(folder)
+        return folder
 
-    def _new_rows(self, lines: DataFrame, load_no: int) -> dict[str, DataFrame]:
-        connects = parse_events(lines, [ev.CONNECT])
+    def _new_rows(self, events: DataFrame, load_no: int) -> dict[str, DataFrame]:
+        """The rows that valid events give each table."""
+        connects = events.filter(F.col("eventid") == ev.CONNECT)
         first = (
             connects.filter(F.col("session").isNotNull())
             .groupBy("session")
@@ -220,8 +252,7 @@ class EventStore:
             )
         )
         closes = (
-            parse_events(lines, [ev.CLOSED])
-            .filter((F.col("eventid") == F.lit(ev.CLOSED)) & F.col("session").isNotNull())
+            events.filter((F.col("eventid") == ev.CLOSED) & F.col("session").isNotNull())
             .groupBy("session")
             .agg(F.max(F.struct("file_name", "line_no", "timestamp", "duration")).alias("last"))
             .select(
@@ -231,43 +262,31 @@ class EventStore:
                 "last.file_name", "last.line_no", F.lit(load_no).cast(_LONG).alias("load_no"),
             )
         )
-        logins = ev.login_attempts(parse_events(lines, [ev.LOGIN_SUCCESS, ev.LOGIN_FAILED]))
-        commands = ev.command_rows(parse_events(lines, [ev.COMMAND_INPUT]))
         return {
             "opens": first.unionByName(anonymous),
             "closes": closes,
-            "login_attempts": logins,
-            "commands": commands,
-            "downloads": ev.file_downloads(parse_events(lines, [ev.FILE_DOWNLOAD], more=("url", "shasum"))),
+            "login_attempts": ev.login_attempts(events),
+            "commands": ev.command_rows(events),
+            **({"downloads": ev.file_downloads(events)} if "url" in events.columns else {}),
         }
 
-    def _write(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Append the rows whose key is new, comparing them with the stored days that they touch only."""
+    def _write(self, name: str, rows: DataFrame, folder: str) -> None:
+        """Write the rows whose key is new, comparing them with the stored days that they touch only."""
         rows = rows.withColumn("day", utc_day(F.col(DAY_OF[name]))).persist()
         try:
             days = [r.day for r in rows.select("day").distinct().collect()]
             touched = F.col("day").isin([day for day in days if day is not None])
-            self._append(name, rows, self.table(name).filter(touched | F.col("day").isNull() if None in days else touched), load_id)
+            old = self.table(name).filter(touched | F.col("day").isNull() if None in days else touched)
+            if name == "opens":
+                rows, old = _with_open_key(rows), _with_open_key(old)
+            self._write_days(name, _null_safe_anti(rows, old, KEYS[name]), folder)
         finally:
             rows.unpersist()
 
-    def _append(self, name: str, rows: DataFrame, stored: DataFrame, load_id: str) -> None:
-        if name == "opens":
-            rows, stored = _with_open_key(rows), _with_open_key(stored)
-        fresh = _null_safe_anti(rows, stored, KEYS[name])
-        out = fresh.select(
-            *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields],
-            F.lit(load_id).alias("load_id"),
-            "day",
-        )
-        # Few files for each day, however many tasks made its rows; large days are split.
-        out.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(os.path.join(self.root, name))
-
-    def _commit(self, name: str, load_no: int, load_id: str) -> None:
-        marker = self.spark.createDataFrame([(load_no,)], "load_no bigint")
-        marker.coalesce(1).write.mode("errorifexists").json(
-            os.path.join(self.root, "_commits", f"table={name}", f"load_id={load_id}")
-        )
+    def _write_days(self, name: str, rows: DataFrame, folder: str) -> None:
+        """Few files for each day, however many tasks made its rows; large days are split."""
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields], "day")
+        out.hint("rebalance", "day").write.partitionBy("day").parquet(self._path(name, folder))
 
     def load(
         self,
@@ -277,21 +296,61 @@ class EventStore:
     ) -> DataFrame:
         """Load log lines (``file_name, line_no, line``) into the stored tables.
 
-        Returns the load's audit row.  ``on_written`` is called with each
-        table's name after its rows are written and before they are
-        committed; raising :class:`StopLoad` there stops the load.
+        The lines are parsed once, for all tables and for the audit row that this returns.
+        ``on_written`` is called with each table's name after its rows are written and before the load
+        counts; raising :class:`StopLoad` there stops the load.
         """
-        load_no = self._next_load_no()
-        load_id = f"{load_no:06d}-{uuid.uuid4().hex[:8]}"
-        new_rows = self._new_rows(lines, load_no)
-        for name in tables:
-            self._write(name, new_rows[name], load_id)
+        tables = list(tables)
+        load_no = self.ledger.next_number()
+        folder = self._new_folder("load", load_no)
+        parsed = parse_log_lines(lines, more=("url", "shasum") if "downloads" in tables else ()).persist()
+        try:
+            audit = ev.ingest_report(parsed).first()
+            new_rows = self._new_rows(parsed.filter("is_valid"), load_no)
+            for name in tables:
+                self._write(name, new_rows[name], folder)
+                if on_written is not None:
+                    on_written(name)
+        finally:
+            parsed.unpersist()
+        self.ledger.add(folder, **audit.asDict())
+        return self.loads().filter(F.col("load_no") == load_no)
+
+    # Merging
+
+    def data_files(self, name: str) -> int:
+        """How many data files the store keeps for a table."""
+        return len(self.table(name).inputFiles())
+
+    def compact(self, on_written: Callable[[str], None] | None = None) -> bool:
+        """Merge the files of all loads, keeping every row, and say whether readers were switched over.
+
+        Readers see the old files until the new ones are complete, and those who began before may
+        finish, because the old files stay where they are.  :meth:`unused_folders` names them for
+        removal.  A merge that would not leave fewer files is dropped.
+        """
+        old = self.ledger.folders()
+        names = [name for name in SCHEMAS if self.data_files(name)]
+        folder = self._new_folder("merged", self.ledger.next_number())
+        for name in names:
+            self._write_days(name, self.table(name, old), folder)
             if on_written is not None:
                 on_written(name)
-            self._commit(name, load_no, load_id)
-        audit = ev.ingest_report(parse_log_lines(lines)).select(
-            F.lit(load_no).cast(_LONG).alias("load_no"), "lines_read", "events_processed", "lines_skipped",
-            F.lit(load_id).alias("load_id"),
-        )
-        audit.coalesce(1).write.mode("errorifexists").json(os.path.join(self.root, "_loads", f"load_id={load_id}"))
-        return self.loads().filter(F.col("load_id") == F.lit(load_id))
+        fewer = all(len(self.table(name, [folder]).inputFiles()) <= self.data_files(name) for name in names)
+        if len(old) > 1 and fewer:
+            self.ledger.replace([folder])
+        return len(old) > 1 and fewer
+
+    def unused_folders(self) -> list[str]:
+        """Folders that no new reader opens: replaced ones and those of stopped loads."""
+        used = {f"load={folder}" for folder in self.ledger.folders()}
+        return [os.path.join(self.root, name, own) for name in SCHEMAS for own in file_names(self.spark, os.path.join(self.root, name)) if own not in used]
+
+    def remove_unused(self) -> None:
+        """Remove those unused folders that this object made itself; call it when no reader is left in them.
+
+        Folders of earlier runs stay, for whoever looks after the storage.
+        """
+        for path in self.unused_folders():
+            if os.path.basename(path).removeprefix("load=") in self._made:
+                remove_folder(self.spark, path)

@@ -12,11 +12,14 @@ from honeytrail.functions.jsonl import EVENT_FIELDS, skip_reason, strict_event_a
 PARSED_COLUMNS = ["file_name", "line_no", "is_valid", *EVENT_FIELDS]
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``is_valid`` and the eight event fields as text (NULL for invalid lines)."""
-    decoded = lines.select("file_name", "line_no", strict_event_array(F.col("line")).alias("_event"))
+def parse_log_lines(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with ``is_valid`` and the eight event fields as text (NULL for invalid lines).
+
+    ``more`` names fields to read besides.
+    """
+    decoded = lines.select("file_name", "line_no", strict_event_array(F.col("line"), more).alias("_event"))
     expanded = decoded.select("file_name", "line_no", F.col("_event").isNotNull().alias("is_valid"), F.inline_outer("_event"))
-    return expanded.select(*PARSED_COLUMNS)
+    return expanded.select(*PARSED_COLUMNS, *more)
 
 
 def parse_events(lines: DataFrame, eventids: Iterable[str] | None = None, more: tuple[str, ...] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ JSON Lines files can be read into the same shape with :func:`read_log_files`.
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,26 +28,30 @@ def read_log_lines(spark: SparkSession, folder: str, name: str = "log_lines") ->
 
 
 def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Raw JSON Lines log files as ``file_name, line_no, line``.
+    """Raw JSON Lines log files as ``file_name, line_no, line``; see :func:`number_lines`."""
+    return number_lines(raw_lines(spark.read.option("recursiveFileLookup", "true").text(path)), root)
 
-    ``file_name`` is the file's path relative to ``root`` (the whole path if
-    ``root`` is None).  Undecodable bytes are replaced, never dropped.  Line
-    numbers follow the byte offset of each split and the row order inside it,
-    so they reproduce the order the sensor wrote.
+
+def raw_lines(text: DataFrame) -> DataFrame:
+    """Lines of text files with where they stand: the file, its part and the row within the scan.
+
+    LF, CR or CRLF ends a line.  Undecodable bytes are replaced, never dropped.
+    """
+    return text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.make_valid_utf8(F.col("value")).alias("line"))
+
+
+def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """``file_name, line_no, line`` of :func:`raw_lines`, in the order that the sensor wrote.
+
+    ``file_name`` is the path below ``root`` (the whole path if ``root`` is None).  Rows of one part of
+    a file follow one another, so counting the parts is enough to number the lines of files of any size.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.make_valid_utf8(F.col("value")).alias("line"),
-    )
-    name = F.col("_path")
-    if root is not None:
-        prefix = "file:" + os.path.abspath(root).rstrip("/") + "/"
-        name = F.when(name.startswith(prefix), F.expr(f"substring(_path, {len(prefix) + 1})")).otherwise(name)
-    order = Window.partitionBy("_path").orderBy("_block", "_row")
-    return raw.select(
-        name.alias("file_name"),
-        F.row_number().over(order).cast("bigint").alias("line_no"),
-        "line",
-    )
+    parts = raw.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")
+    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    name = plain if root is None else F.substring_index(plain, urlparse(root).path.rstrip("/") + "/", -1)
+    placed = parts.select("path", "block", name.alias("file_name"), before.alias("before"))
+    return raw.join(placed, ["path", "block"]).select("file_name", (F.col("row") + F.col("before") + 1).alias("line_no"), "line")

@@ -88,7 +88,7 @@ def test_stop_between_writes(spark, tmp_path):
     with pytest.raises(StopLoad):
         store.load(_lines(spark), on_written=stop)
     # The stopped write left files that no reader sees.
-    assert os.listdir(tmp_path / "store" / "login_attempts")
+    assert store.unused_folders()
     assert store.login_attempts().count() == 0
     store.load(_lines(spark))
     assert _stored(store) == _expected(spark)
