@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from honeytrail.operators import approx, behaviour, campaigns, events, geo, graph, reports, techniques
+from honeytrail.operators import approx, behaviour, bursts, campaigns, events, geo, graph, locations, networks, reports, scripts, sequences, techniques
 from honeytrail.plans.sources import LogTables
 
 
@@ -331,3 +331,33 @@ def traffic_anomaly_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_automation_score(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.session_automation_score(_t(spark, folder).commands)
+
+
+def script_families(spark: SparkSession, folder: str) -> DataFrame:
+    return scripts.script_families(_t(spark, folder).commands)
+
+
+def technique_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sequences.technique_sequences(techniques.tag_commands(t.commands, t.rules))
+
+
+# Places and times
+
+
+def neighbour_geo(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return locations.neighbour_geo(geo.pending_ips(t.sessions, t.ip_geo), t.ip_geo)
+
+
+def geo_at_session_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return locations.geo_at_session_time(t.sessions, geo.normalize_geo(t.responses))
+
+
+def heavy_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.heavy_networks(_t(spark, folder).sessions)
+
+
+def attack_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return bursts.attack_bursts(_t(spark, folder).sessions)

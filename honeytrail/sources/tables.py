@@ -28,30 +28,28 @@ def read_log_lines(spark: SparkSession, folder: str, name: str = "log_lines") ->
 
 
 def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Raw JSON Lines log files as ``file_name, line_no, line``; see :func:`number_lines`."""
-    return number_lines(raw_lines(spark.read.option("recursiveFileLookup", "true").text(path)), root)
+    """Raw JSON Lines log files under a path as ``file_name, line_no, line``; see :func:`number_lines`."""
+    return number_lines(placed_lines(spark.read.option("recursiveFileLookup", "true").text(path)), root)
 
 
-def raw_lines(text: DataFrame) -> DataFrame:
-    """Lines of text files with where they stand: the file, its part and the row within the scan.
-
-    LF, CR or CRLF ends a line.  Undecodable bytes are replaced, never dropped.
-    """
-    return text.select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"), F.make_valid_utf8(F.col("value")).alias("line"))
+def placed_lines(text: DataFrame) -> DataFrame:
+    """``path, block, value``: lines of text files with their file and the part of it that they were read from."""
+    return text.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
 
 
-def number_lines(raw: DataFrame, root: str | None = None) -> DataFrame:
-    """``file_name, line_no, line`` of :func:`raw_lines`, in the order that the sensor wrote.
+def number_lines(placed: DataFrame, root: str | None = None) -> DataFrame:
+    """``file_name, line_no, line`` of :func:`placed_lines`, numbered in the order that the sensor wrote.
 
-    ``file_name`` is the path below ``root`` (the whole path if ``root`` is None).  Rows of one part of
-    a file follow one another, so counting the parts is enough to number the lines of files of any size.
+    LF, CR or CRLF ends a line, and undecodable bytes are replaced, never dropped.  ``file_name`` is
+    the path below ``root`` (the whole path if ``root`` is None).  Spark reads the rows of one part of a
+    file one after another, so counting the parts is enough to number the lines of files of any size.
     """
-    parts = raw.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    rows = placed.withColumn("row", F.monotonically_increasing_id())
+    parts = rows.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")
     plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     name = plain if root is None else F.substring_index(plain, urlparse(root).path.rstrip("/") + "/", -1)
-    placed = parts.select("path", "block", name.alias("file_name"), before.alias("before"))
-    return raw.join(placed, ["path", "block"]).select("file_name", (F.col("row") + F.col("before") + 1).alias("line_no"), "line")
+    begins = parts.select("path", "block", name.alias("file_name"), before.alias("before"))
+    return rows.join(begins, ["path", "block"]).select(
+        "file_name", (F.col("row") + F.col("before") + 1).alias("line_no"), F.make_valid_utf8("value").alias("line"))

@@ -16,6 +16,7 @@ from honeytrail.streaming.live import (
     stream_skipped_lines,
     stream_tag_commands,
 )
+from honeytrail.streaming.monitor import watch_sensors
 
 __all__ = [
     "latest",
@@ -32,4 +33,5 @@ __all__ = [
     "stream_sessions",
     "stream_skipped_lines",
     "stream_tag_commands",
+    "watch_sensors",
 ]

@@ -43,7 +43,7 @@ def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source).select(*LOG_LINE_COLUMNS)
 
 
-def _run(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
@@ -89,7 +89,7 @@ def stream_ingest(
     store = EventStore(spark, root)
     lines = log_line_stream(spark, source, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(lambda batch, _: store.load(batch))
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 # Sessions held in state
@@ -120,7 +120,7 @@ def stream_sessions(
     """Keep per-session state across micro-batches and write its changes to ``out``."""
     state = session_state(log_line_stream(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("update").foreachBatch(_changelog_writer(out))
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
@@ -166,7 +166,7 @@ def stream_attempts(
     """Keep the first event of every attempt key in state and write its changes to ``out``."""
     state = attempt_state(log_line_stream(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("update").foreachBatch(_changelog_writer(out))
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 def read_attempts(spark: SparkSession, out: str) -> DataFrame:
@@ -195,7 +195,7 @@ def stream_attempts_over_time(
         F.count(F.lit(1)).alias("attempts")
     )
     writer = daily.writeStream.outputMode("update").foreachBatch(_changelog_writer(out))
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 def read_attempts_over_time(spark: SparkSession, out: str) -> DataFrame:
@@ -228,7 +228,7 @@ def stream_attempts_watermarked(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "attempts"
     )
     writer = result.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 # Append-only outputs
@@ -257,7 +257,7 @@ def stream_tag_commands(
         "session_id", "command", "ts_raw", "signature", "technique_id", "tactic"
     )
     writer = tagged.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 def stream_skipped_lines(
@@ -275,7 +275,7 @@ def stream_skipped_lines(
         "file_name", "line_no", skip_reason(F.col("line")).alias("reason"), "line"
     )
     writer = bad.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 # First sight of an address
@@ -314,7 +314,7 @@ def stream_new_ip_alerts(
         batch.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, checkpoint, available_now, interval)
+    return run_stream(writer, checkpoint, available_now, interval)
 
 
 def read_new_ip_alerts(spark: SparkSession, out: str) -> DataFrame:
