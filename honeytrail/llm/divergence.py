@@ -60,44 +60,47 @@ def _bitmap(prefixes: DataFrame) -> bytes:
     return b"".join(found.get(i + 1, bytes(width)) for i in range(BITS // 8 // width))
 
 
-def _counts(docs: DataFrame, length: int | None, before: int | None, bits: bytes | None, by_source: bool = False) -> DataFrame:
-    """``lang, source, term, n``: parts of how many documents hold each term, cut to ``length``.
+def _counts(docs: DataFrame, length: int | None, before: int | None, bits: bytes | None) -> DataFrame:
+    """``lang, source, term, docs, n``: parts of how many documents hold a term, and how often it occurs.
 
-    With ``by_source``, every occurrence counts, and sources are kept apart.  Terms whose first
-    ``before`` bytes were discarded are not sent.
+    With a ``length``, terms are cut to it, and only documents are counted, for all sources of a
+    language together.  Terms whose first ``before`` bytes were discarded are not sent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stayed: dict[str, Stayed] = {}
-        found = defaultdict(Counter)
+        holding, occurring = defaultdict(Counter), defaultdict(Counter)
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, source), held in found.items():
+            for (lang, source), held in holding.items():
+                terms = list(held)
                 if shared.value is not None:
                     keep = stayed.setdefault(lang, Stayed(lang, shared.value))
-                    held = {term: n for term, n in held.items() if keep[term[:before]]}
+                    terms = [term for term in terms if keep[term[:before]]]
                     if len(keep) > HELD:
                         del stayed[lang]
+                often = occurring.get((lang, source), held)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(held)), pa.repeat(source, len(held)), pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())],
-                    names=["lang", "source", "term", "n"])
-            found.clear()
+                    [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(terms, pa.binary()),
+                     *(pa.array(list(map(counts.__getitem__, terms)), pa.int64()) for counts in (held, often))],
+                    names=["lang", "source", "term", "docs", "n"])
+            holding.clear()
+            occurring.clear()
 
         for part, texts in utf8_slices(batches, "text", SLICE_BYTES):
             for text, lang, source in zip(texts, part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
                 terms = text.translate(_TERMS).split()
-                if by_source:
-                    found[lang, source].update(terms)
-                elif length is None:
-                    found[lang, ""].update(set(terms))
+                if length is None:
+                    holding[lang, source].update(set(terms))
+                    occurring[lang, source].update(terms)
                 else:
-                    found[lang, ""].update({term[:length] for term in set(terms)})
-            if sum(map(len, found.values())) > HELD:
+                    holding[lang, ""].update({term[:length] for term in set(terms)})
+            if sum(map(len, holding.values())) > HELD:
                 yield from counted()
         yield from counted()
 
-    return docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, term binary, n bigint")
+    return docs.select("text", "lang", "source").mapInArrow(count, "lang string, source string, term binary, docs bigint, n bigint")
 
 
 def frequent_terms(docs: DataFrame, least: int, levels: tuple[int, ...] = LEVELS) -> DataFrame:
@@ -106,13 +109,16 @@ def frequent_terms(docs: DataFrame, least: int, levels: tuple[int, ...] = LEVELS
     A row stands for one source that has the term.  ``docs`` has ``text, lang, source``, none of
     the last two NULL.
     """
+
+    def kept(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least).select("lang", "term")
+
     before, bits = None, None
-    for length in [*levels, None]:
-        held = _counts(docs, length, before, bits).groupBy("lang", "term").agg(F.sum("n").alias("docs"))
-        kept = stored(held.filter(F.col("docs") >= least).select("lang", "term"), "prefixes")
-        before, bits = length, _bitmap(kept)
-    often = _counts(docs, None, None, bits, by_source=True).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    return often.join(kept, ["lang", "term"])
+    for length in levels:
+        before, bits = length, _bitmap(kept(_counts(docs, length, before, bits)))
+    whole = _counts(docs, None, before, bits).groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    whole = stored(whole, "terms")
+    return whole.join(kept(whole), ["lang", "term"]).select("lang", "source", "term", "n")
 
 
 def _per_billion(n: Column, total: Column, terms: Column) -> Column:

@@ -41,9 +41,8 @@ REMEMBERED, KEPT = 600_000, 300_000
 
 # The white space that the tokenizer knows, and what it never cuts within: a run of other characters
 # with the space before it, or white space up to that.
-_WS = "\t-\r \x85\xa0  -     　"
-PIECE = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]")
-EDGE = re.compile(f"[{_WS}]|.*[{_WS}]$", re.DOTALL)
+WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 
 
 class Encoder:
@@ -89,18 +88,18 @@ class Encoder:
             self.words = dict(islice(self.words.items(), KEPT))
         words = self.words
         split = [t.split(" ") for t in texts]
-        new = set().union(*(s[1:] for s in split)).difference(words)
-        clean = [w for w in new if w and not EDGE.match(w)]
+        starts = [s.pop(0) for s in split]
+        new = set().union(*split).difference(words)
+        clean = [w for w in new if w and w.strip(WHITE) == w]
         words.update(dict.fromkeys(new))
         words.update(zip(clean, self._word_ids(clean), strict=True))
-        firsts = self._ids([s[0] for s in split])
         found = []
-        for text, first, (start, *rest) in zip(texts, firsts, split, strict=True):
+        for text, start, first, rest in zip(texts, starts, self._ids(starts), split, strict=True):
             if self._adds(text):
                 found += self._ids([text])
                 continue
             try:
-                found.append(first + b"".join([words[w] for w in rest]) if not EDGE.match(start) else self._careful(text))
+                found.append(first + b"".join(map(words.__getitem__, rest)) if start.strip(WHITE) == start else self._careful(text))
             except TypeError:  # a word with white space at its edge, which has no ids of its own
                 found.append(self._careful(text))
         return found
