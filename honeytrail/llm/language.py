@@ -8,7 +8,6 @@ its occurrences.  Words over ``LONGEST`` bytes are read in pieces of that length
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,20 +25,17 @@ UNKNOWN = "und"
 LONGEST = 48
 SLICE_BYTES = 4 << 20
 CACHED_WORDS = 400_000
-LETTER = re.compile(r"[^\W\d_]")
 
 
-def train_language_model(labelled: DataFrame, documents: int = 300, characters: int = 2000,
-                         languages: int = 100) -> GatedTagger | None:
+def train_language_model(labelled: DataFrame, documents: int = 300, characters: int = 2000) -> GatedTagger | None:
     """Fit the network to a bounded sample of ``doc_id, text, lang`` rows.
 
-    Of each of the ``languages`` most frequent languages it takes about ``documents`` documents,
-    chosen by a hash of their id, and of each a run of at most ``characters`` characters that
-    starts at a hashed place.  Rows with a NULL text or language teach nothing; without any other
+    Of each language it takes about ``documents`` documents, chosen by a hash of their id, and of each a
+    run of at most ``characters`` characters that starts at a hashed place.  Rows with a NULL text or language teach nothing; without any other
     the result is None.
     """
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return None
     shares = F.create_map(*chain.from_iterable((F.lit(r.lang), F.lit(1.2 * documents / r["count"])) for r in counts))
@@ -54,7 +50,7 @@ def train_language_model(labelled: DataFrame, documents: int = 300, characters:
     words, labels = [], []
     for k, name in enumerate(names):
         own = sorted((r.chance, r.text) for r in rows if r.lang == name)[:documents]
-        found = [w[:LONGEST] for _, text in own for w in text.encode().split()]
+        found = [w[k : k + LONGEST] for _, text in own for w in text.encode().split() for k in range(0, len(w), LONGEST)]
         words += found
         labels += [k] * len(found)
     if not words:
@@ -118,7 +114,7 @@ def identify_language(docs: DataFrame, model: GatedTagger | None) -> DataFrame:
         words = model and _WordLabels(model)
         for part, texts in utf8_slices(batches, "text", SLICE_BYTES):
             named, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            read = [i for i, t in enumerate(texts) if words and LETTER.search(t.decode())]
+            read = [i for i, t in enumerate(texts) if words and any(map(str.isalpha, t.decode()))]
             if read:
                 sums, positions = words.of([texts[i] for i in read])
                 best = sums.argmax(axis=1)

@@ -23,7 +23,7 @@ def test_same_as_comparing_with_all_codes(spark, monkeypatch, block):
         codes = codes ^ np.uint64(1) << rng.integers(0, 64, 900, dtype="u8")
     codes[:60] = codes[0]  # equal codes, more than are asked for
     rows = list(zip(range(900), codes.view("i8").tolist()))
-    table = spark.createDataFrame(rows, "vec_id bigint, code bigint")
+    table = spark.createDataFrame([(i, [code]) for i, code in rows], "vec_id bigint, code array<bigint>")
     for k in (1, 10, 70):
         found = sorted(map(tuple, nearest_codes(table, table.filter("vec_id % 20 = 0"), k).collect()))
         assert found == [row for query in rows[::20] for row in closest(rows, query, k)]
@@ -33,7 +33,24 @@ def test_odd_vectors(spark):
     rows = [(1, [0.5] * 64), (2, None), (3, []), (4, [0.5, None] * 32), (5, [-1.0] * 64), (6, [0.5]), (7, [float("nan")] * 64)]
     codes = sign_codes(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
     found = dict(map(tuple, codes.collect()))
-    assert sorted(found) == [1, 4, 5, 6, 7] and found[1] == -1 and found[5] == 0 and found[6] == 1
+    assert sorted(found) == [1, 4, 5, 6, 7] and found[1] == [-1] and found[5] == [0] and found[6] == [1]
     assert nearest_codes(codes, codes, 10).count() == 20  # fewer others than asked for
     assert nearest_codes(codes.limit(0), codes, 10).count() == 0
     assert nearest_codes(codes, codes.limit(0), 10).count() == 0
+
+
+def test_vectors_of_any_length(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(20, 100)), 10, axis=0) + 0.6 * rng.normal(size=(200, 100))
+    rows = [(i, v[: 70 + i % 31].tolist()) for i, v in enumerate(vectors)]
+    codes = sign_codes(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    signs = np.zeros((200, 2), object)
+    for i, v in rows:
+        words = [v[:64], v[64:]]
+        signs[i] = [int("".join("1" if x > 0 else "0" for x in w), 2) for w in words]
+    found = sorted(map(tuple, nearest_codes(codes, codes.filter("vec_id % 20 = 0"), 5).collect()))
+    expected = []
+    for q in range(0, 200, 20):
+        far = sorted((sum((int(a) ^ int(b)).bit_count() for a, b in zip(signs[q], signs[i])), i) for i in range(200) if i != q)
+        expected += [(q, rank + 1, i, d) for rank, (d, i) in enumerate(far[:5])]
+    assert found == expected

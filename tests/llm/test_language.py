@@ -46,3 +46,16 @@ def test_nothing_to_learn_from(make_docs):
     assert train_language_model(make_docs([(1, "text"), (2, None, "en"), (3, "", "en")])) is None
     assert identify_language(make_docs([(1, "text")]), None).first().lang_pred == UNKNOWN
     assert identify_language(make_docs([]), None).count() == 0
+
+
+def test_every_language_can_be_named(make_docs):
+    """110 made-up languages of one letter each."""
+    texts = [(i, f"{chr(0x4E00 + i) * 3} " * 20, f"l{i:03}") for i in range(110)]
+    assert sorted(train_language_model(make_docs(texts)).labels) == [lang for *_, lang in texts]
+
+
+def test_scripts_without_spaces_teach_all_of_their_text(make_docs):
+    """Made-up texts of one word each, which differ after the first 48 bytes only."""
+    texts = [(i, "a" * 48 + letter * 200, lang) for i in range(20) for letter, lang in (("ж", "one"), ("q", "two"))]
+    found = identify_language(make_docs([(1, "жжж" * 40), (2, "qqq" * 40), (3, "12 ² ½ Ⅷ")]), train_language_model(make_docs(texts))).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "one", 2: "two", 3: UNKNOWN}

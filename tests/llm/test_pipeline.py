@@ -14,6 +14,7 @@ def test_whole_pipeline(spark, data_dir):
     shards = corpus_pipeline.assign_shards(spark, kept, folder)
     assert shards.count() == kept.count()
     assert corpus_pipeline.run(spark, folder).count() == kept.count()
+    spark.catalog.clearCache()
 
 
 def test_odd_documents(spark, data_dir, odd_docs):
@@ -39,3 +40,10 @@ def test_missing_and_repeated_ids(spark, data_dir, make_docs):
     docs = make_docs([(None, leak), (None, texts[0]), (1, leak), (1, texts[1])])
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(None, texts[0]), (1, texts[1])], key=str)
+
+
+def test_corpora_without_languages_or_ids(spark, make_docs):
+    docs = make_docs([(None, f"some words of text {i}", None, "ab"[i % 2]) for i in range(300)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 300
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()
+    assert {r.source: round(r["count"], -1) for r in mixed} == {"a": 100, "b": 200}
