@@ -20,9 +20,15 @@ from honeytrail.sources.scratch import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language the network can name; those without any letter go."""
+    """Documents in a language the network can name; those without any letter go.
+
+    If no document tells its language, there is nothing to learn from, and all stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
-    named = identify_language(docs.select("text", rest), train_language_model(docs))
+    named = identify_language(docs.select("text", rest), model)
     return named.filter(F.col("lang_pred") != UNKNOWN).select("text", "rest.*").select(*docs.columns)
 
 
@@ -55,8 +61,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, one row for each copy."""
-    plan = plan_mix(stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes"))
-    mixed = mix(docs.select("doc_id", "source", F.struct("*").alias("row")), plan).filter("copies > 0")
+    keyed = _with_keys(docs)
+    own = [F.col("key").alias("doc_id"), F.col("row.source").alias("source")]
+    plan = plan_mix(stored(keyed.select(*own, word_count(F.col("row.text")).alias("size")), "sizes"))
+    mixed = mix(keyed.select(*own, "row"), plan).filter("copies > 0")
     return mixed.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 

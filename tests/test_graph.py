@@ -18,7 +18,8 @@ def test_no_links(spark):
 
 
 def test_addresses_that_share_items(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().keySet()
     links = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z"), ("d", "z")] + [(f"n{i:03}", "hub") for i in range(50)]
     got = _labels(bipartite_components(spark.createDataFrame(links, "node string, item string")))
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d"} | {f"n{i:03}": "n000" for i in range(50)}
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert spark.sparkContext._jsc.getPersistentRDDs().keySet() == cached
