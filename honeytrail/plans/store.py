@@ -270,13 +270,13 @@ class EventStore:
             **({"downloads": ev.file_downloads(events)} if "url" in events.columns else {}),
         }
 
-    def _write(self, name: str, rows: DataFrame, folder: str) -> None:
+    def _write(self, name: str, rows: DataFrame, folder: str, stored: list[str]) -> None:
         """Write the rows whose key is new, comparing them with the stored days that they touch only."""
         rows = rows.withColumn("day", utc_day(F.col(DAY_OF[name]))).persist()
         try:
             days = [r.day for r in rows.select("day").distinct().collect()]
             touched = F.col("day").isin([day for day in days if day is not None])
-            old = self.table(name).filter(touched | F.col("day").isNull() if None in days else touched)
+            old = self.table(name, stored).filter(touched | F.col("day").isNull() if None in days else touched)
             if name == "opens":
                 rows, old = _with_open_key(rows), _with_open_key(old)
             self._write_days(name, _null_safe_anti(rows, old, KEYS[name]), folder)
@@ -301,14 +301,14 @@ class EventStore:
         counts; raising :class:`StopLoad` there stops the load.
         """
         tables = list(tables)
-        load_no = self.ledger.next_number()
+        load_no, stored = self.ledger.next_number(), self.ledger.folders()
         folder = self._new_folder("load", load_no)
         parsed = parse_log_lines(lines, more=("url", "shasum") if "downloads" in tables else ()).persist()
         try:
             audit = ev.ingest_report(parsed).first()
             new_rows = self._new_rows(parsed.filter("is_valid"), load_no)
             for name in tables:
-                self._write(name, new_rows[name], folder)
+                self._write(name, new_rows[name], folder, stored)
                 if on_written is not None:
                     on_written(name)
         finally:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_from() -> Column:
+    """The file that a row was read from, written as Spark takes paths (its metadata has it as an encoded URI)."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
 def _context(spark: SparkSession, path: str):

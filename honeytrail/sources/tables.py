@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from honeytrail.sources.files import read_from
+
 LOG_LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
@@ -34,7 +36,7 @@ def read_log_files(spark: SparkSession, path: str, root: str | None = None) -> D
 
 def placed_lines(text: DataFrame) -> DataFrame:
     """``path, block, value``: lines of text files with their file and the part of it that they were read from."""
-    return text.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
+    return text.select(read_from().alias("path"), F.col("_metadata.file_block_start").alias("block"), "value")
 
 
 def number_lines(placed: DataFrame, root: str | None = None) -> DataFrame:
@@ -48,8 +50,7 @@ def number_lines(placed: DataFrame, root: str | None = None) -> DataFrame:
     parts = rows.groupBy("path", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")
-    plain = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    name = plain if root is None else F.substring_index(plain, urlparse(root).path.rstrip("/") + "/", -1)
+    name = F.col("path") if root is None else F.substring_index("path", urlparse(root).path.rstrip("/") + "/", -1)
     begins = parts.select("path", "block", name.alias("file_name"), before.alias("before"))
     return rows.join(begins, ["path", "block"]).select(
         "file_name", (F.col("row") + F.col("before") + 1).alias("line_no"), F.make_valid_utf8("value").alias("line"))

@@ -94,6 +94,30 @@ def test_stop_between_writes(spark, tmp_path):
     assert _stored(store) == _expected(spark)
 
 
+def test_merged_files_hold_the_same_rows(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+    lines = _lines(spark)
+    for name in ("d1", "d2"):
+        store.load(lines.filter(F.col("file_name") == name))
+    before, files, reader = _stored(store), store.data_files("opens"), store.commands()
+
+    def stop(table):
+        raise StopLoad(table)
+
+    with pytest.raises(StopLoad):
+        store.compact(on_written=stop)
+    assert _stored(store) == before
+    assert store.compact() and _stored(store) == before
+    assert store.data_files("opens") < files
+    assert _rows(reader) == before[2]  # who began to read before the merge may finish
+    assert not store.compact() and _stored(store) == before
+    store.remove_unused()
+    assert not store.unused_folders() and _stored(store) == before
+    # A late close still reaches its session, and repeats add nothing.
+    store.load(lines)
+    assert _stored(store) == _expected(spark)
+
+
 def test_orphan_close_waits_for_its_connect(spark, tmp_path):
     store = EventStore(spark, str(tmp_path / "store"))
     lines = _lines(spark)
