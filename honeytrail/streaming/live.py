@@ -33,6 +33,7 @@ from honeytrail.sources.tables import LOG_LINE_COLUMNS
 LOG_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 DEFAULT_INTERVAL = "9 minutes"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,6 +47,8 @@ def log_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 def run_stream(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    # State lives in RocksDB on the executors' disks, so it may outgrow their memory.
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = writer.start()
     if available_now:
         query.awaitTermination()
