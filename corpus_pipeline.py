@@ -62,8 +62,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, one row for each copy."""
     keyed = _with_keys(docs)
-    own = [F.col("key").alias("doc_id"), F.col("row.source").alias("source")]
-    plan = plan_mix(stored(keyed.select(*own, word_count(F.col("row.text")).alias("size")), "sizes"))
+    own = [F.col("key").alias("doc_id"), F.col("row.source").alias("source"), word_count(F.col("row.text")).alias("size")]
+    plan = plan_mix(stored(keyed.select(*own), "sizes"))
     mixed = mix(keyed.select(*own, "row"), plan).filter("copies > 0")
     return mixed.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
