@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from honeytrail.llm.mixing import mix, plan_mix, source_targets
+from honeytrail.llm.mixing import document_mix, mix, plan_mix, source_targets
 
 
 def shared_out(sizes: list[int], weights: list[int], most: float) -> list[float]:
@@ -45,13 +45,37 @@ def test_mix_comes_near_its_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, mixed))
 
 
-def test_chances_follow_the_ranks(spark):
-    """Over many sources with one target share, each document is taken about as often as its chance says."""
-    rows = [(i, f"{i // 40:03d}", 10) for i in range(40 * 90)]
-    sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+def chances_by_length(counts: dict[int, int], gap: float) -> dict[int, float]:
+    """The chance of each length that brings ``gap`` words on average, found by halving."""
+    low, high = 0.0, 1.0
+    for _ in range(200):
+        scale = (low + high) / 2
+        words = sum(n * size * min(1.0, scale * size**0.5) for size, n in counts.items())
+        low, high = (scale, high) if words < gap else (low, scale)
+    return {size: min(1.0, low * size**0.5) for size in counts}
+
+
+def test_documents_are_taken_as_often_as_their_chances_say(spark):
+    counts = {10: 6000, 40: 6000, 90: 3000, 400: 1000, 40_000: 5}
+    rows = [(name, size) for name in "abc" for size, n in counts.items() for _ in range(n)]
+    sizes = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, source string, size bigint")
     mixed = mix(sizes, plan_mix(sizes)).toPandas()
-    taken = mixed.groupby(mixed.source.astype(int) % 3).copies.mean()
-    assert taken.tolist() == pytest.approx([0.5, 1.0, 1.5], abs=0.03)
+    total = sum(n * size for size, n in counts.items())
+    for source, share in (("a", 0.5), ("b", 1.0), ("c", 1.5)):
+        own = mixed[mixed.source == source]
+        assert (own.copies * own["size"]).sum() == pytest.approx(share * total, rel=0.001)
+        chances = chances_by_length(counts, share % 1 * total) if share % 1 else dict.fromkeys(counts, 0.0)
+        taken = own.groupby("size").copies.mean()
+        for size, n in counts.items():
+            assert taken[size] == pytest.approx(share // 1 + chances[size], abs=0.0001 + 4 * (0.25 / n) ** 0.5 * (chances[size] < 1)), (source, size)
+
+
+def test_documents_without_ids(spark, tmp_path):
+    rows = [(None, "a", "some words here") for _ in range(300)] + [(i, "b", "five words in each text") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id bigint, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_mix(spark, str(tmp_path)).toPandas()
+    for missing, own in found.groupby(found.doc_id.isna()):
+        assert own.taken.sum() == pytest.approx(own.target.iloc[0], abs=5), missing
 
 
 def test_odd_documents(spark, odd_docs):
