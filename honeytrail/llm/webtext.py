@@ -11,6 +11,7 @@ a word in it may also describe the layout around an article; then the share of t
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 from honeytrail.sources import read_table
 
 # Elements that hold no main text.
-LEFT_OUT = {"aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "menu", "nav",
+LEFT_OUT = {"aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "head", "iframe", "menu", "nav",
             "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "video"}
 # Elements whose borders end a line.
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p",
-          "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | LEFT_OUT
+          "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "form"} | LEFT_OUT
 # Blocks that may hold an article, rather than be a paragraph of one.
 CONTAINERS = {"article", "body", "center", "div", "html", "main", "section", "table", "tbody", "td", "tr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -45,13 +46,18 @@ OTHER_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo",
 NAME = re.compile(r"[a-z]+")
 # Names such as has-sidebar and page-no-comments tell what is around an element, not what it is.
 LAYOUT = re.compile(r"(?:(?<=[\s_-])|^)(?:has|no|with|without)[_-][\w-]+")
+# Names such as comments-open and comment-count-3 tell in what state or place comments are.
+STATE = re.compile(r"comments?[_-]+(?:open|closed|enabled|disabled|on|off|left|right|top|bottom|count)\b[\w-]*")
+ARTICLES = {"article", "entry", "hentry", "post", "story"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Spread, in lines, of the smoothing, and the share of the dense text that the article's container holds.
 SPREAD, SHARE = 1.5, 0.9
 
 
 class Lines(HTMLParser):
-    """The lines of a page: text, number of tags, the containers around each, and the heading it is in.
+    """The lines of a page: text, number of tags, the innermost container around each, and the heading it is in.
+
+    Containers are numbered as they open, from 1; ``parents`` has the one around each, and 0 is the page itself.
 
     Elements whose name leaves doubt are numbered and left out, except those in ``kept``; ``sizes`` has
     the length of text in each, and ``seen`` that of all text that may belong to an article.
@@ -59,36 +65,38 @@ class Lines(HTMLParser):
 
     def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], str]] = []
+        self.lines: list[tuple[str, int, int, str]] = []
         self.open: list[tuple[str, bool, bool]] = []
+        self.times_open: Counter[str] = Counter()
+        self.headings: list[str] = []
         self.kept, self.sizes, self.seen = kept, {}, 0
         self.doubtful: list[tuple[int, int, int]] = []
-        self.around: list[tuple[int, str]] = []
-        self.containers: dict[int, str] = {}
+        self.around = [0]
+        self.containers, self.parents = ["page"], [0]
         self.left_out = self.surely_out = 0
         self.text: list[str] = []
         self.tags = 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            heading = next((tag for tag, *_ in reversed(self.open) if tag in HEADINGS), "")
-            self.lines.append((text, self.tags, tuple(n for n, _ in self.around), heading))
+            self.lines.append((text, self.tags, self.around[-1], self.headings[-1] if self.headings else ""))
             self.tags = 0
         self.text = []
 
     def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
         """Whether an element is something other than the article; None if only a part of its name says so."""
-        if tag in LEFT_OUT or tag == "header" and not any(t in ("article", "main") for _, t in self.around):
+        if tag in LEFT_OUT or tag == "header" and not (self.times_open["article"] or self.times_open["main"]):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         given = {k: v or "" for k, v in attrs}
         names = f"{given.get('class', '')} {given.get('id', '')}".lower()
-        whole, words = set(names.split()), OTHER_NAMES.intersection(NAME.findall(LAYOUT.sub(" ", names)))
-        if (bool(whole & (OTHER_NAMES | WIDGETS) or words & LONG_TEXTS) or given.get("role", "").lower() in OTHER_ROLES or "hidden" in given
+        whole, told = set(names.split()), LAYOUT.sub(" ", names)
+        words, sure = OTHER_NAMES.intersection(NAME.findall(told)), LONG_TEXTS.intersection(NAME.findall(STATE.sub(" ", told)))
+        if (bool(whole & (OTHER_NAMES | WIDGETS) or sure) or given.get("role", "").lower() in OTHER_ROLES or "hidden" in given
                 or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "").lower()):
             return True
-        return None if words else False
+        return None if tag == "form" or words and not whole & ARTICLES else False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -100,6 +108,7 @@ class Lines(HTMLParser):
             self._end_line()
             if tag == "body":  # a head that was never closed ends here
                 self.open, self.doubtful, self.left_out, self.surely_out = [], [], 0, 0
+                self.times_open, self.headings, self.around = Counter(), [], [0]
         if tag == "hr" or tag not in BLOCKS and not attrs:
             return
         if tag == "p" or tag == "li":
@@ -111,23 +120,29 @@ class Lines(HTMLParser):
             self.doubtful.append((len(self.open), number, self.seen))
             sure, other = False, number not in self.kept
         self.open.append((tag, other, sure))
+        self.times_open[tag] += 1
         self.left_out += other
         self.surely_out += sure
+        if tag in HEADINGS:
+            self.headings.append(tag)
         if tag in CONTAINERS:
-            number = len(self.containers)
-            self.containers[number] = tag
-            self.around.append((number, tag))
+            self.parents.append(self.around[-1])
+            self.around.append(len(self.containers))
+            self.containers.append(tag)
 
     def _close(self, tag: str, within: set[str] = frozenset()) -> None:
         """Close the innermost open ``tag`` and what was left open in it, but not beyond ``within``."""
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1 if self.times_open[tag] else -1, -1, -1):
             if self.open[i][0] == tag:
                 self._measure(i)
                 for name, other, sure in self.open[i:]:
                     self.left_out -= other
                     self.surely_out -= sure
+                    self.times_open[name] -= 1
                     if name in CONTAINERS:
                         self.around.pop()
+                    if name in HEADINGS:
+                        self.headings.pop()
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
@@ -158,7 +173,7 @@ class Lines(HTMLParser):
         self._measure(0)
 
 
-def _dense(lines: list[tuple[str, int, tuple[int, ...], str]]) -> tuple[np.ndarray, np.ndarray]:
+def _dense(lines: list[tuple[str, int, int, str]]) -> tuple[np.ndarray, np.ndarray]:
     """Which lines have much text for their tags: the upper of two clusters of the smoothed ratio.
 
     Also which of them have it by themselves, without their neighbours.
@@ -179,30 +194,49 @@ def _dense(lines: list[tuple[str, int, tuple[int, ...], str]]) -> tuple[np.ndarr
     return smooth >= limit, ratio >= limit
 
 
-def _widened(lines: list[tuple[str, int, tuple[int, ...], str]], dense: np.ndarray, chosen: int) -> set[int]:
+def _inside(page: Lines, container: int) -> list[int]:
+    """The lines within a container."""
+    within = [False] * len(page.containers)
+    for n in range(container, len(within)):
+        within[n] = n == container or within[page.parents[n]]
+    return [i for i, line in enumerate(page.lines) if within[line[2]]]
+
+
+def _widened(page: Lines, dense: np.ndarray, chosen: int) -> set[int]:
     """The lines of the container ``chosen`` and those of the article that stand beside it.
 
     From the inside out, blocks that are mostly dense text are taken where the first of them are found, and
-    headings before the container up to the page's title.  So are single lines between these and the container.
+    headings before the container up to the page's title.  So are single lines between these and the container,
+    and dense lines right in the elements around it, as in a page that never closes its elements.
     """
-    taken = {i for i, line in enumerate(lines) if chosen in line[2]}
-    start, around = min(taken), lines[min(taken)][2]
-    dense_found = False
-    for depth in range(around.index(chosen) - 1, -1, -1):
-        if any(lines[i][3] == "h1" for i in taken):
+    lines, taken = page.lines, set(_inside(page, chosen))
+    start = min(taken)
+    path = [chosen]
+    while path[-1]:
+        path.append(page.parents[path[-1]])
+    # For each container, the one on the path in which it lies, and the block there that it belongs to.
+    on_path, places = set(path), [(0, 0)] * len(page.containers)
+    for n in range(1, len(places)):
+        parent = page.parents[n]
+        places[n] = (n, 0) if n in on_path else (parent, n) if parent in on_path else places[parent]
+    beside: dict[int, dict[tuple[bool, int], list[int]]] = {}
+    for i, line in enumerate(lines):
+        at, block = places[line[2]]
+        beside.setdefault(at, {}).setdefault((True, block) if block else (False, i), []).append(i)
+    dense_found, titled = False, any(lines[i][3] == "h1" for i in taken)
+    for around in path[1:]:
+        if titled:
             break
-        blocks: dict[tuple[bool, int], list[int]] = {}
-        for i, (_, _, own, _) in enumerate(lines):
-            if len(own) > depth and own[depth] == around[depth] and own[depth + 1 : depth + 2] != around[depth + 1 : depth + 2]:
-                blocks.setdefault((True, own[depth + 1]) if len(own) > depth + 1 else (False, i), []).append(i)
-        new: set[int] = set()
-        for block in blocks.values():
+        blocks, new = beside.get(around, {}), set()
+        for (nested, _), block in blocks.items():
             size = sum(len(lines[i][0]) for i in block)
-            if 2 * sum(len(lines[i][0]) for i in block if dense[i] and not dense_found or lines[i][3] and i < start) >= size:
+            wanted = not (dense_found and nested)
+            if 2 * sum(len(lines[i][0]) for i in block if dense[i] and wanted or lines[i][3] and i < start) >= size:
                 new.update(block)
         first = min(new, default=start)
         new.update(block[0] for block in blocks.values() if len(block) == 1 and first < block[0] < start)
         dense_found = dense_found or any(dense[i] for i in new)
+        titled = any(lines[i][3] == "h1" for i in new)
         taken |= new
     return taken
 
@@ -221,23 +255,19 @@ def main_text(html: str) -> str:
         page = _parsed(html, around)
     if not page.lines:
         return ""
-    held: dict[int, int] = {}
-    total = 0
+    held = [0] * len(page.containers)
     smooth, alone = _dense(page.lines)
-    for (text, _, around, _), dense in zip(page.lines, smooth, strict=True):
-        if dense:
-            total += len(text)
-            for container in around:
-                held[container] = held.get(container, 0) + len(text)
+    for (text, _, container, _), dense in zip(page.lines, smooth, strict=True):
+        held[container] += len(text) * bool(dense)
+    for container in range(len(held) - 1, 0, -1):
+        held[page.parents[container]] += held[container]
     # Containers are numbered as they open, so the last with enough of the dense text is the innermost.
-    chosen = max((c for c, n in held.items() if n >= SHARE * total), default=None)
-    if chosen is None:
-        return "\n".join(text for text, *_ in page.lines)
-    around = next(around for _, _, around, _ in page.lines if chosen in around)
-    named = [c for c in around[: around.index(chosen) + 1] if page.containers[c] in ("article", "main")]
-    if named:
-        return "\n".join(text for text, _, around, _ in page.lines if named[-1] in around)
-    return "\n".join(page.lines[i][0] for i in sorted(_widened(page.lines, alone, chosen)))
+    chosen = max(c for c, n in enumerate(held) if n >= SHARE * held[0])
+    named = chosen
+    while named and page.containers[named] not in ("article", "main"):
+        named = page.parents[named]
+    taken = _inside(page, named) if named or not chosen else sorted(_widened(page, alone, chosen))
+    return "\n".join(page.lines[i][0] for i in taken)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

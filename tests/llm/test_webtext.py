@@ -1,3 +1,5 @@
+import time
+
 from honeytrail.llm.webtext import extract_text, main_text
 
 # Pages made up for the tests.
@@ -31,6 +33,31 @@ def test_names_that_describe_the_layout():
     assert main_text(f"<body><div>{body}</div>{thread}</body>") == text
 
 
+def test_names_that_describe_comments():
+    body, text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS), "\n".join(SHOWN)
+    thread = '<div class="comments">' + "<p>I read this whole article and I think that it is right.</p>" * 40 + "</div>"
+    for name in ("post comments-open", "article comment-count-3", "layout--comments-right"):
+        assert main_text(f'<body><ul class="menu">{MENU}</ul><div class="{name}">{body}</div>{thread}</body>') == text, name
+
+
+def test_forms():
+    body, text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS), "\n".join(SHOWN)
+    search = "<form><label>Search this site</label><input><button>Go</button></form>"
+    reply = "<form><p>Write a comment</p><textarea>Your text</textarea></form>"
+    assert main_text(f"<body><form id=aspnet><div>{search}</div><div>{body}</div></form></body>") == text
+    assert main_text(f"<body>{search}<div>{body}{reply}</div></body>") == text
+
+
+def test_unclosed_elements_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        assert main_text("<div>some text</section>" * n).count("some text") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 20 * max(seconds(4000), 0.02)
+
+
 def test_title_and_lead_outside_the_inner_container():
     body, text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS * 3), "\n".join(SHOWN * 3)
     lead = "What this article is about, in one sentence of some length."
