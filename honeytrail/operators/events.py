@@ -10,7 +10,7 @@ tables treat NULLs in a key as equal).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from honeytrail.functions.text import decimal_number
@@ -140,14 +140,15 @@ def session_state(events: DataFrame) -> DataFrame:
     )
 
 
-def sessions_from_state(state: DataFrame) -> DataFrame:
-    """The sessions table from :func:`session_state`: the groups that have a connect."""
+def sessions_from_state(state: DataFrame, *more: Column) -> DataFrame:
+    """The sessions table from :func:`session_state`: the groups that have a connect; ``more`` columns come last."""
     return state.filter(F.col("first_connect").isNotNull()).select(
         "session_id",
         F.col("first_connect.src_ip").alias("src_ip"),
         parse_event_time(F.col("first_connect.timestamp")).alias("start_time"),
         parse_event_time(F.col("last_close.timestamp")).alias("end_time"),
         decimal_number(F.col("last_close.duration")).alias("duration_ms"),
+        *more,
     )
 
 

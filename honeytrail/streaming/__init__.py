@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep the stored tables and panels current as log files arrive."""
 
+from honeytrail.streaming.finished import finished_visits, read_finished_sessions, stream_finished_sessions
 from honeytrail.streaming.live import (
     latest,
     log_line_stream,
@@ -19,15 +20,18 @@ from honeytrail.streaming.live import (
 from honeytrail.streaming.monitor import watch_sensors
 
 __all__ = [
+    "finished_visits",
     "latest",
     "log_line_stream",
     "read_attempts",
     "read_attempts_over_time",
+    "read_finished_sessions",
     "read_new_ip_alerts",
     "read_sessions",
     "stream_attempts",
     "stream_attempts_over_time",
     "stream_attempts_watermarked",
+    "stream_finished_sessions",
     "stream_ingest",
     "stream_new_ip_alerts",
     "stream_sessions",
