@@ -1,7 +1,9 @@
 """Sensor network reports over small logs made up for the tests, with answers worked out by hand."""
 
 import json
-from datetime import datetime
+import random
+import time
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,29 @@ def test_credential_reuse(log):
     assert rows(sensors.credential_reuse(parse_events(lines.filter("line NOT LIKE '%T12%'")))) == [("u", "p", 2, utc(5, 1, 50), 2)]
 
 
+def test_credential_reuse_of_busy_pairs(spark):
+    """Against every window of a few busy pairs, and with 200,000 attempts of one pair in an hour."""
+    rng = random.Random(6)
+    start = datetime(2026, 3, 5)
+    tried = {(rng.choice("abcde"), f"s{rng.randrange(3)}", rng.choice("pq"), start + timedelta(minutes=rng.randrange(900))) for _ in range(160)}
+    schema = "file_name string, session string, username string, password string, timestamp string"
+    rows_in = [(f"{sensor}/log", session, "u", password, f"{at.isoformat()}Z") for sensor, session, password, at in tried]
+    want = []
+    for password in "pq":
+        own = [(sensor, at) for sensor, _, p, at in tried if p == password]
+        windows = [(at, [s for s, t in own if at <= t <= at + timedelta(hours=1)]) for at in {at for _, at in own}]
+        best, held = min(windows, key=lambda w: (-len(set(w[1])), w[0]))
+        want.append(("u", password, len(set(held)), best.replace(tzinfo=None), len(held)))
+    found = [(*r[:3], r.window_start.replace(tzinfo=None), r.attempts) for r in sensors.credential_reuse(spark.createDataFrame(rows_in, schema)).collect()]
+    assert sorted(found) == sorted(want)
+    busy = spark.range(200_000).select(
+        F.concat(F.lit("s"), F.col("id") % 7, F.lit("/log")).alias("file_name"), F.lit("s").alias("session"), F.lit("u").alias("username"),
+        F.lit("p").alias("password"), F.date_format(F.timestamp_micros(F.lit(1_770_000_000_000_000) + F.col("id") * 10_000), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"))
+    began = time.monotonic()
+    only = sensors.credential_reuse(busy).collect()
+    assert [(r.sensors, r.attempts) for r in only] == [(7, 200_000)] and time.monotonic() - began < 60
+
+
 def test_session_durations(spark):
     located = spark.createDataFrame([("A", float(d)) for d in (5, 1, 1, 9)] + [("B", 2.0), ("B", None), (None, 3.0)], "country string, duration_ms double")
     assert rows(sensors.session_durations(located)) == [("A", 4, 1.0, 9.0, 9.0), ("B", 1, 2.0, 2.0, 2.0)]
