@@ -42,6 +42,9 @@ ANY = "|".join(f"(?:{p})" for p in [*PATTERNS.values(), RUN])
 LONGEST, SHORTEST = 17, 7
 # Dates of 200 times 365 days from this one on are permuted among themselves.
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
+# Unbroken runs of letters beyond a-z, each from its first to its last; a letter of a mail address moves within its run.
+LETTERS = ["ÀÖ", "ØÞ", "ßö", "øÿ", "Āſ", "ΑΡ", "ΣΩ", "αω", "АЯ", "ая", "ѐџ", "ԱՖ", "աֆ", "את", "ؠي", "अह", "กะ", "აჺ", "ぁゖ", "ァヺ", "一鿿", "가힣"]
+KEY_SETTING = "honeytrail.pseudonyms.key"
 
 
 def _let(value: Column, use) -> Column:
@@ -109,6 +112,14 @@ def _parts(found: Column) -> Column:
     return F.when(found.rlike(f"^(?:{RUN})$"), _let(F.split(found, "(?<=[ -])|(?=[ -])"), cut)).otherwise(F.array(found))
 
 
+def _run(c: Column, told) -> Column:
+    """``told(first, last)``, as code points, of the run of letters that ``c`` belongs to; NULL if there is none."""
+    found = F
+    for first, last in LETTERS:
+        found = found.when(c.between(first, last), F.lit(told(ord(first), ord(last))))
+    return F.when(c >= LETTERS[0][0], found.otherwise(F.lit(None)))
+
+
 def _symbols(v: Column, kind: Column) -> Column:
     """Symbols ``s`` of a value with the number ``m`` that each place allows."""
 
@@ -124,7 +135,10 @@ def _symbols(v: Column, kind: Column) -> Column:
     def letter(c: Column, i: Column) -> Column:
         moves = (i >= first) & (i < last)
         return (F.when(moves & c.rlike("^[0-9]$"), pair(F.ascii(c) - 48, 10)).when(moves & c.rlike("^[a-z]$"), pair(F.ascii(c) - 97, letters))
-                .when(moves & c.rlike("^[A-Z]$"), pair(F.ascii(c) - 65, letters)).otherwise(pair(F.lit(0), 1)))
+                .when(moves & c.rlike("^[A-Z]$"), pair(F.ascii(c) - 65, letters))
+                .when(moves & _run(c, lambda first, _: first).isNotNull(),
+                      pair(F.ascii(c) - _run(c, lambda first, _: first), _run(c, lambda first, last: last - first + 1)))
+                .otherwise(pair(F.lit(0), 1)))
 
     return (F.when(kind == "date", F.array(pair(F.floor(day / DAYS), YEARS), pair(day % DAYS, DAYS)))
             .when(kind == "address", F.transform(F.split(v, r"\."), lambda part: pair(part, 256)))
@@ -153,7 +167,9 @@ def _filled(v: Column, symbols: Column, moved: Column) -> Column:
 
     def add(done: Column, place: Column) -> Column:
         new = F.get(moved, done.k).s
-        letter = F.when(place.m == 10, F.char(new + 48)).when(place.c.between("a", "z"), F.char(new + 97)).otherwise(F.char(new + 65))
+        beyond = F.decode(F.unhex(F.lpad(F.hex(new + _run(place.c, lambda first, _: first)), 4, "0")), "UTF-16BE")
+        letter = (F.when(place.c.between("0", "9"), F.char(new + 48)).when(place.c.between("a", "z"), F.char(new + 97))
+                  .when(place.c.between("A", "Z"), F.char(new + 65)).otherwise(beyond))
         return F.struct(F.concat(done.t, F.when(place.m == 1, place.c).otherwise(letter)).alias("t"),
                         (done.k + F.when(place.m == 1, 0).otherwise(1)).alias("k"))
 
@@ -202,6 +218,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
                        F.coalesce("_done.n", F.lit(0)).alias("n_values"))
 
 
-def document_pseudonyms(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
-    """Every document with its personal values replaced.  Whoever knows the key can undo this: pass a secret one."""
-    return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)
+def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal values replaced.
+
+    Whoever knows the key can undo this: set a secret one as ``honeytrail.pseudonyms.key`` in the session.
+    Without it the key is the word ``documents``, which hides nothing from readers of this code.
+    """
+    return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), spark.conf.get(KEY_SETTING, "documents"))

@@ -1,5 +1,6 @@
 import datetime
 import re
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,29 @@ def test_formats_and_check_digits_stay(spark):
     assert pseudonyms(spark, VALUES, "other key") != found
 
 
+def test_addresses_in_any_alphabet(spark):
+    """Mail addresses made up for the test: every letter moves within its alphabet, and none fall together."""
+    names = ["анна.белл", "Łukasz", "jörg-müller", "δημήτρης7", "山田太郎", "김철수", "ANNA.Белл"]
+    found = pseudonyms(spark, [f"{name}@mail.example.org" for name in names])
+    for old, new in found.items():
+        name, host = new.split("@")
+        assert host == "mail.example.org" and name != old.split("@")[0] and len(new) == len(old)
+        for a, b in zip(old, new):
+            assert (a.isalpha(), a.isdigit(), unicodedata.name(a).split()[0]) == (b.isalpha(), b.isdigit(), unicodedata.name(b).split()[0])
+    many = [f"{a}{b}@mail.example.org" for a in map(chr, range(0x430, 0x450)) for b in map(chr, range(0x430, 0x450))]
+    assert len(set(pseudonyms(spark, many).values())) == len(many)
+
+
+def test_key_from_the_session(spark, tmp_path, make_docs):
+    make_docs([(1, "anna.bell@mail.example.org")]).write.parquet(str(tmp_path / "documents.parquet"))
+    plain = document_pseudonyms(spark, str(tmp_path)).first().text
+    spark.conf.set("honeytrail.pseudonyms.key", "made-up secret")
+    try:
+        assert document_pseudonyms(spark, str(tmp_path)).first().text not in (plain, "anna.bell@mail.example.org")
+    finally:
+        spark.conf.unset("honeytrail.pseudonyms.key")
+
+
 def test_different_values_stay_different(spark):
     """All dates of thirty years and ten thousand numbers of one format: a permutation has no collisions."""
     days = [(datetime.date(1990, 1, 1) + datetime.timedelta(n)).isoformat() for n in range(11_000)]
