@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from honeytrail.functions.addresses import address_bits
@@ -16,23 +16,25 @@ def neighbour_geo(pending: DataFrame, ip_geo: DataFrame) -> DataFrame:
     """For each ``ip`` of ``pending``, the country and organisation of the located addresses nearest to it.
 
     The nearest are those that share most leading bits.  Every network around an address is one row, so
-    the smallest network that holds a located address is found by an ordinary join on networks.
+    the smallest network that holds a located address is found by an ordinary join on networks.  An address
+    is in dozens of networks, far more rows than Spark expects from the size of its table, so the join is
+    told to merge: by that estimate it would broadcast a side that doesn't fit the driver.
     """
     bits = address_bits(F.col("ip")).alias("bits")
-    networks = networks_around(ip_geo.select(bits, "country", "org"))
-    around = networks_around(pending.select("ip", bits))
-    size = F.length("network")
-    nearest = around.join(networks.select("network").distinct(), "network").groupBy("ip").agg(F.max_by("network", size).alias("network"))
-    inside = networks.join(nearest.select("network").distinct(), "network")
+    kinds = [F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (
+        ("any", F.lit("any")), ("country", F.col("country")), ("org", F.col("org")))]
+    votes = networks_around(ip_geo.select(bits, "country", "org")).select("network", F.inline(F.array(*kinds))).filter(F.col("value") != "")
+    counted = votes.groupBy("network", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
 
-    def most(name: str) -> DataFrame:
-        named = inside.filter(F.col(name) != "").groupBy("network", name).agg(F.count(F.lit(1)).alias("n"))
-        return named.groupBy("network").agg(F.min(F.struct(-F.col("n"), F.col(name).alias("value"))).alias("top")).select("network", F.col("top.value").alias(name))
+    def most(kind: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.struct(-F.col("n"), "value")))["value"].alias(kind)
 
-    counted = inside.groupBy("network").agg(F.count(F.lit(1)).alias("neighbours"))
-    found = nearest.join(counted, "network").join(most("country"), "network", "left").join(most("org"), "network", "left")
+    networks = counted.groupBy("network").agg(F.max(F.when(F.col("kind") == "any", F.col("n"))).alias("neighbours"), most("country"), most("org"))
+    size = F.length("network")
+    around = networks_around(pending.select("ip", bits)).join(networks.hint("merge"), "network")
+    found = around.groupBy("ip").agg(F.max_by(F.struct((size - 1).alias("prefix_len"), "neighbours", "country", "org"), size).alias("nearest"))
     return pending.select("ip").join(found, "ip", "left").select(
-        "ip", (size - 1).alias("prefix_len"), F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"), "country", "org")
+        "ip", "nearest.prefix_len", F.coalesce("nearest.neighbours", F.lit(0)).cast("bigint").alias("neighbours"), "nearest.country", "nearest.org")
 
 
 def geo_at_session_time(sessions: DataFrame, normalized: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Addresses as bits, nearest located addresses and heavy networks, against Python's own address type."""
 
 import random
+import re
 from collections import Counter
 from ipaddress import IPv4Network, IPv6Network, ip_address
 
@@ -68,6 +69,24 @@ def test_nearest_located_addresses(spark):
     assert [tuple(r) for r in nothing.collect()] == [("10.0.0.1", None, 0, None, None)]
 
 
+def test_networks_of_many_located_addresses_are_not_broadcast(spark, tmp_path):
+    """The file of located addresses is small, the networks around them are not."""
+    number = F.col("id") * 48_271 % 2**24
+    ip = F.concat_ws(".", F.lit("10"), *[F.shiftright(number, bits) % 256 for bits in (16, 8, 0)])
+    spark.range(20_000).select(ip.alias("ip"), F.lit("Aland").alias("country"), F.lit("Z Org").alias("org")).write.parquet(str(tmp_path / "geo"))
+    spark.range(500).select(F.concat(F.lit("10.1."), (F.col("id") / 250).cast("int"), F.lit("."), F.col("id") % 250).alias("ip")).write.parquet(str(tmp_path / "pending"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1m")
+    try:
+        found = neighbour_geo(spark.read.parquet(str(tmp_path / "pending")), spark.read.parquet(str(tmp_path / "geo")))
+        assert {r.country for r in found.collect()} == {"Aland"}
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(limit, before)
+    assert not re.search(r"BroadcastHashJoin \[network", plan)
+
+
 def test_heavy_networks_of_all_lengths(spark):
     rng = random.Random(3)
     ips = made_up_addresses(rng, 150)
