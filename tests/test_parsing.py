@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from honeytrail.operators import events as ev
 from honeytrail.sources import parse_events, parse_log_lines, skipped_lines
 
@@ -83,3 +85,11 @@ def test_offset_time_is_utc(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "ts string")
     got = [r.t for r in frame.select(parse_event_time(F.col("ts")).alias("t")).collect()]
     assert got == [datetime(2026, 3, 2, 10, 0, 9)] * 2 + [None] * 3
+
+
+@pytest.mark.parametrize("eventids", [None, ["cowrie.login.failed"]])
+def test_each_line_is_decoded_once(spark, eventids):
+    """Spark must not decode a line a second time to find out whether it is an event."""
+    plan = parse_events(_lines(spark), eventids)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not [step for step in plan.splitlines() if "Filter" in step and "from_json" in step]
