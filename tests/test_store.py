@@ -134,3 +134,19 @@ def test_ingest_jobs_on_folder(spark, data_dir, tmp_path):
     expected = _rows(reports.table_counts(spark, folder))
     assert _rows(ingest.restart_ingest_after_stop(spark, folder, str(tmp_path / "r"))) == expected
     assert read_log_lines(spark, folder).count() > 0
+
+
+def test_loads_by_file_do_not_reread_the_log(spark, tmp_path):
+    """The log is read for its file names and once to write it apart, however many files it has."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = _lines(spark).mapInArrow(counted, "file_name string, line_no bigint, line string")
+    store = EventStore(spark, str(tmp_path / "store"))
+    ingest.load_by_file(store, lines)
+    assert read.value == 2 * len(LINES)
+    assert _stored(store) == _expected(spark)
