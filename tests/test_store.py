@@ -150,3 +150,27 @@ def test_loads_by_file_do_not_reread_the_log(spark, tmp_path):
     ingest.load_by_file(store, lines)
     assert read.value == 2 * len(LINES)
     assert _stored(store) == _expected(spark)
+
+
+def test_later_loads_take_few_passes(spark, tmp_path):
+    """A load's tables are written together, and loads of other days are left alone."""
+    store = EventStore(spark, str(tmp_path / "store"))
+    lines = _lines(spark)
+    for day in ("03", "04", "05"):
+        store.load(lines.withColumn("line", F.replace("line", F.lit("2026-03-02"), F.lit(f"2026-03-{day}"))))
+    spark.sparkContext.setJobGroup("later-load", "")
+    try:
+        store.load(lines)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("later-load")) < 18
+    assert store.login_attempts().count() == 4
+
+
+def test_rows_of_no_day_are_stored_once(spark, tmp_path):
+    store = EventStore(spark, str(tmp_path / "store"))
+    # A made-up login whose time can't be read.
+    line = '{"eventid":"cowrie.login.failed","session":"s1","timestamp":"yesterday","username":"root","password":"x"}'
+    for name in ("d1", "d2"):
+        store.load(spark.createDataFrame([(name, 1, line)], "file_name string, line_no bigint, line string"))
+    assert store.login_attempts().count() == 1
